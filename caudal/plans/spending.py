@@ -257,3 +257,92 @@ def spending_partitioned_write(
         .agg(F.count("*").alias("ROWS"))
         .join(present, ["ANO_EJE", "MES_EJE"], "left_semi")
     )
+
+
+def merge_current_records(spark: SparkSession, target_folder: str, batch: DataFrame, staging: str) -> None:
+    """Merge ``batch`` into the current-records folder (partitioned by year and month).
+
+    Only the months present in the batch are read and rewritten: their current rows plus
+    the batch are reduced to the latest load of each record (repeats collapsed), staged,
+    and then replace those partitions. A record's months never change, so partitions are
+    independent. Merging the same batch again leaves the target unchanged.
+    """
+    batch = batch.select(*SPENDING_COLUMNS)
+    months = batch.select("ANO_EJE", "MES_EJE").distinct()
+    try:
+        existing = spark.read.parquet(target_folder).select(*SPENDING_COLUMNS)
+        combined = existing.join(months, ["ANO_EJE", "MES_EJE"], "left_semi").unionByName(batch)
+    except Exception as e:  # first merge: no target yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        combined = batch
+    current_spending_records(combined).write.parquet(staging)
+    write_partitioned(spark.read.parquet(staging), target_folder, ["ANO_EJE", "MES_EJE"])
+
+
+def spending_upsert(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the whole spending feed into an empty current-records table."""
+    folder = folder or run_folder(spark, "spending_upsert")
+    merge_current_records(
+        spark, f"{folder}/vigente", _spending(spark, source_dir), f"{folder}/staging/1"
+    )
+    return spark.read.parquet(f"{folder}/vigente").select(*SPENDING_COLUMNS)
+
+
+def feed_file_version(manifest: DataFrame, year: int, as_of=None):
+    """(path, modified_at) of the latest version of the yearly feed file ``<year>.zip``
+    modified on ``as_of`` (default: the day of its latest modification), or None."""
+    name = f"{year}.zip"
+    files = manifest.where(~F.col("is_dir") & (F.col("name") == name))
+    if as_of is not None:
+        files = files.where(F.to_date("modified_at") == F.lit(as_of))
+    row = files.agg(F.max(F.struct("modified_at", "path")).alias("m")).first()
+    return None if row.m is None else (row.m.path, row.m.modified_at)
+
+
+def spending_feed_load(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = 2024,
+    as_of=None,
+    table: str | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Load one budget year of the feed into its own table once the year's feed file has
+    arrived: types and widths derived from the data, table dropped and recreated, statistics
+    gathered, and the feed file version recorded so that it is not loaded again."""
+    from caudal.operators.profiling import profile_types
+    from caudal.sinks.tables import replace_table
+
+    folder = folder or run_folder(spark, "spending_feed_load")
+    table = table or f"gasto_diario_{year}"
+    version = feed_file_version(read_table(spark, source_dir, "file_manifest"), year, as_of)
+    if version is None:
+        raise RuntimeError(f"the feed file {year}.zip has not arrived")
+    ledger = f"{folder}/processed"
+    seen = 0
+    try:
+        seen = (
+            spark.read.parquet(ledger)
+            .where((F.col("path") == version[0]) & (F.col("modified_at") == F.lit(version[1])))
+            .count()
+        )
+    except Exception as e:  # no ledger yet
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+    spending = _spending(spark, source_dir)
+    if not seen or not spark.catalog.tableExists(table):
+        rows = spending.where(F.col("ANO_EJE") == year)
+        types = {
+            r.COLUMN_NAME: r.SQL_TYPE
+            for r in profile_types(rows, table).select("COLUMN_NAME", "SQL_TYPE").collect()
+        }
+        replace_table(rows, table, f"{folder}/table", types)
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+        spark.createDataFrame([version], "path string, modified_at timestamp_ntz").write.mode(
+            "append"
+        ).parquet(ledger)
+    loaded = spark.table(table)
+    return loaded.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spending.schema.fields]
+    )
