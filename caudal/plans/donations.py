@@ -124,3 +124,21 @@ def donation_workbook_flag(
         F.col("VALOR_SOLES").try_cast("double").alias("VALOR_SOLES"),
         "FLAG",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what ``sheet_records`` returns.
+SHEET_RECORDS_SQL = """
+WITH h AS (SELECT path, list_transform(cells, lambda x: upper(trim(x, ' '))) AS hdr FROM sheet_grids
+           WHERE sheet_index = 0 AND row_index = 0),
+ok AS (SELECT * FROM h WHERE len(list_distinct(list_filter(hdr, lambda x: x IS NOT NULL AND x <> '')))
+                             = len(list_filter(hdr, lambda x: x IS NOT NULL AND x <> '')))
+SELECT g.path AS PATH, g.row_index AS ROW_INDEX,
+  CASE WHEN list_position(ok.hdr, 'FECHA') > 0 THEN g.cells[list_position(ok.hdr, 'FECHA')] END AS FECHA,
+  CASE WHEN list_position(ok.hdr, 'ENTIDAD') > 0 THEN g.cells[list_position(ok.hdr, 'ENTIDAD')] END AS ENTIDAD,
+  CASE WHEN list_position(ok.hdr, 'DONANTE') > 0 THEN g.cells[list_position(ok.hdr, 'DONANTE')] END AS DONANTE,
+  CASE WHEN list_position(ok.hdr, 'DESCRIPCION') > 0 THEN g.cells[list_position(ok.hdr, 'DESCRIPCION')] END AS DESCRIPCION,
+  CASE WHEN list_position(ok.hdr, 'CANTIDAD') > 0 THEN g.cells[list_position(ok.hdr, 'CANTIDAD')] END AS CANTIDAD,
+  CASE WHEN list_position(ok.hdr, 'VALOR_SOLES') > 0 THEN g.cells[list_position(ok.hdr, 'VALOR_SOLES')] END AS VALOR_SOLES
+FROM sheet_grids g JOIN ok USING (path)
+WHERE g.sheet_index = 0 AND g.row_index >= 1
+"""

@@ -88,3 +88,17 @@ def workbook_scan(
     spending = read_table(spark, source_dir, "daily_spending")
     export_unit_workbooks(spending, f"{folder}/libros", year).write.parquet(f"{folder}/summary")
     return read_workbook_table(spark, f"{folder}/libros", spending.select(*SPENDING_COLUMNS).schema)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+SPENDING_ROWS_SQL = "SELECT * FROM daily_spending"
+
+UNIT_WORKBOOKS_SQL = """
+SELECT SEC_EJEC, count(*) AS ROW_COUNT, CAST(ceil(count(*) / 1048575.0) AS INTEGER) AS SHEETS
+FROM daily_spending WHERE ANO_EJE = 2024 GROUP BY SEC_EJEC
+"""
+
+SPENDING_2024_TO_MILLIS_SQL = """
+SELECT * REPLACE (date_trunc('millisecond', FECHA_CARGA) AS FECHA_CARGA)
+FROM daily_spending WHERE ANO_EJE = 2024
+"""

@@ -272,3 +272,47 @@ def operator_files_parse(
         F.coalesce("REJECTED", F.lit(0)).alias("REJECTED"),
         "FIRST_ERROR",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+FILE_FRESHNESS_SQL = """
+SELECT split_part(path, '/', 3) AS FEED,
+       CAST(max(CASE WHEN NOT is_dir AND path = '/CONSULTA/' || split_part(path, '/', 3) || '/2024.zip'
+                      AND CAST(modified_at AS DATE) = DATE '2024-06-28' THEN 1 ELSE 0 END) AS INTEGER) AS FRESH
+FROM file_manifest WHERE starts_with(path, '/CONSULTA/') GROUP BY 1
+"""
+
+MISSED_FEED_DAYS_SQL = """
+WITH d AS (SELECT CAST(x AS DATE) AS DIA FROM range(TIMESTAMP '2024-06-01', TIMESTAMP '2024-06-29', INTERVAL 1 DAY) t(x)
+           WHERE isodow(x) <= 5),
+a AS (SELECT CAST(modified_at AS DATE) AS DIA, count(DISTINCT path) AS n FROM file_manifest
+      WHERE starts_with(path, '/REMOTO/Diaria/') AND NOT is_dir GROUP BY 1)
+SELECT d.DIA, strftime(d.DIA, '%a') AS DIA_SEMANA, COALESCE(a.n, 0) AS ARCHIVOS, COALESCE(a.n, 0) > 0 AS LLEGO
+FROM d LEFT JOIN a USING (DIA)
+"""
+
+REMOTE_TREE_CHANGES_SQL = """
+WITH e AS (SELECT DISTINCT listed_at, path, modified_at, length FROM file_manifest),
+l AS (SELECT listed_at, lag(listed_at) OVER (ORDER BY listed_at) AS prev FROM (SELECT DISTINCT listed_at FROM e)),
+cur AS (SELECT e.* FROM e JOIN l USING (listed_at) WHERE l.prev IS NOT NULL),
+prv AS (SELECT l.listed_at AS L, e.path, e.modified_at, e.length FROM l JOIN e ON e.listed_at = l.prev)
+SELECT COALESCE(c.listed_at, p.L) AS LISTED_AT, COALESCE(c.path, p.path) AS PATH,
+       CASE WHEN p.path IS NULL THEN 'added' WHEN c.path IS NULL THEN 'removed' ELSE 'modified' END AS CHANGE,
+       COALESCE(c.modified_at, p.modified_at) AS MODIFIED_AT
+FROM cur c FULL OUTER JOIN prv p ON c.listed_at = p.L AND c.path = p.path
+WHERE p.path IS NULL OR c.path IS NULL OR c.modified_at <> p.modified_at OR c.length <> p.length
+"""
+
+RECURSIVE_FILE_SCAN_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY listed_at DESC) AS rn
+           FROM file_manifest WHERE starts_with(path, '/REMOTO/Diaria/'))
+SELECT path AS PATH, substr(path, 16) AS RELATIVE_PATH, name AS NAME, length AS LENGTH, modified_at AS MODIFIED_AT
+FROM r WHERE rn = 1 AND NOT is_dir
+"""
+
+DAILY_TREE_INGEST_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) AS rn
+           FROM file_drops WHERE starts_with(path, '/landing/2024/'))
+SELECT substr(path, 15) AS RELATIVE_PATH, modified_at AS MODIFIED_AT, length AS LENGTH, content AS CONTENT
+FROM r WHERE rn = 1
+"""

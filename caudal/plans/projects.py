@@ -188,3 +188,71 @@ def unit_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.join(variants, "NORMALIZED").select(
         "RAW_VALUE", "NORMALIZED", "VARIANTS", "OCCURRENCES"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
+# above return; the test suite compares each job with its statement.
+PROJECT_HISTORY_SQL = """
+SELECT DISTINCT h.COD_UNICO, h.SEC_EJEC,
+       CAST(COALESCE(h.ANO_EJEC, year(h.FEC_VERSION), year(h.FEC_MODI)) AS INTEGER) AS ANO_EJEC,
+       h.UNIDAD_OPMI AS UNIDAD_OPMI_EJE, h.UNIDAD_UEI AS UNIDAD_UEI_EJE, h.UNIDAD_UF,
+       p.UNIDAD_OPMI AS UNIDAD_OPMI_FYE, p.UNIDAD_UEI AS UNIDAD_UEI_FYE, p.UNIDAD_UF AS UNIDAD_UF_FYE,
+       COALESCE(h.FEC_MODI, h.FEC_VERSION) AS FEC_TRANSACCION
+FROM execution_history h LEFT JOIN investment_projects p ON p.ID_PROYECTO = h.ID_INVERSION
+"""
+
+PROJECT_HISTORY_UPSERT_SQL = """
+WITH old_rows AS (
+  SELECT DISTINCT h.COD_UNICO, h.SEC_EJEC,
+         CAST(COALESCE(h.ANO_EJEC, year(h.FEC_VERSION), year(h.FEC_MODI)) AS INTEGER) AS ANO_EJEC,
+         h.UNIDAD_OPMI AS UNIDAD_OPMI_EJE, h.UNIDAD_UEI AS UNIDAD_UEI_EJE, h.UNIDAD_UF,
+         p.UNIDAD_OPMI AS UNIDAD_OPMI_FYE, p.UNIDAD_UEI AS UNIDAD_UEI_FYE, p.UNIDAD_UF AS UNIDAD_UF_FYE,
+         COALESCE(h.FEC_MODI, h.FEC_VERSION) AS FEC_TRANSACCION
+  FROM execution_history h LEFT JOIN investment_projects p ON p.ID_PROYECTO = h.ID_INVERSION
+  WHERE h.FEC_MODI IS NULL OR h.FEC_MODI < TIMESTAMP '2021-01-01 00:00:00'),
+new_rows AS (
+  SELECT DISTINCT h.COD_UNICO, h.SEC_EJEC,
+         CAST(COALESCE(h.ANO_EJEC, year(h.FEC_VERSION), year(h.FEC_MODI)) AS INTEGER) AS ANO_EJEC,
+         h.UNIDAD_OPMI AS UNIDAD_OPMI_EJE, h.UNIDAD_UEI AS UNIDAD_UEI_EJE, h.UNIDAD_UF,
+         p.UNIDAD_OPMI AS UNIDAD_OPMI_FYE, p.UNIDAD_UEI AS UNIDAD_UEI_FYE, p.UNIDAD_UF AS UNIDAD_UF_FYE,
+         COALESCE(h.FEC_MODI, h.FEC_VERSION) AS FEC_TRANSACCION
+  FROM execution_history h LEFT JOIN investment_projects p ON p.ID_PROYECTO = h.ID_INVERSION
+  WHERE h.FEC_MODI >= TIMESTAMP '2021-01-01 00:00:00')
+SELECT * FROM old_rows WHERE COD_UNICO NOT IN (SELECT COD_UNICO FROM new_rows)
+UNION ALL SELECT * FROM new_rows
+"""
+
+LATEST_PROJECT_STATE_SQL = f"""
+WITH hist AS ({PROJECT_HISTORY_SQL}),
+m AS (SELECT COD_UNICO, max(FEC_TRANSACCION) AS mx FROM hist GROUP BY COD_UNICO)
+SELECT hist.* FROM hist JOIN m USING (COD_UNICO)
+WHERE hist.FEC_TRANSACCION = m.mx OR m.mx IS NULL
+"""
+
+PROJECT_UNIT_PERIODS_SQL = """
+WITH r AS (
+  SELECT DISTINCT COD_UNICO, UNIDAD_OPMI, UNIDAD_UEI, UNIDAD_UF,
+         COALESCE(FEC_MODI, FEC_VERSION) AS VALID_FROM
+  FROM execution_history WHERE COALESCE(FEC_MODI, FEC_VERSION) IS NOT NULL)
+SELECT r.*, (SELECT min(r2.VALID_FROM) FROM r r2
+             WHERE r2.COD_UNICO = r.COD_UNICO AND r2.VALID_FROM > r.VALID_FROM) AS VALID_TO
+FROM r
+"""
+
+HISTORY_YEAR_SOURCES_SQL = """
+SELECT CASE WHEN ANO_EJEC IS NOT NULL THEN 'stated' WHEN FEC_VERSION IS NOT NULL THEN 'version'
+            WHEN FEC_MODI IS NOT NULL THEN 'modification' ELSE 'none' END AS YEAR_SOURCE,
+       count(*) AS ROWS, count(DISTINCT COD_UNICO) AS PROJECTS
+FROM execution_history GROUP BY 1
+"""
+
+UNIT_NAME_VARIANTS_SQL = """
+WITH cells AS (
+  SELECT UNIDAD_OPMI AS v FROM execution_history UNION ALL SELECT UNIDAD_UEI FROM execution_history
+  UNION ALL SELECT UNIDAD_UF FROM execution_history UNION ALL SELECT UNIDAD_OPMI FROM investment_projects
+  UNION ALL SELECT UNIDAD_UEI FROM investment_projects UNION ALL SELECT UNIDAD_UF FROM investment_projects),
+raw AS (SELECT v AS RAW_VALUE, count(*) AS OCCURRENCES FROM cells WHERE v IS NOT NULL GROUP BY v),
+norm AS (SELECT *, trim(regexp_replace(upper(strip_accents(RAW_VALUE)), '\\s+', ' ', 'g')) AS NORMALIZED FROM raw),
+var AS (SELECT NORMALIZED, count(*) AS VARIANTS FROM norm GROUP BY NORMALIZED HAVING count(*) >= 2)
+SELECT RAW_VALUE, NORMALIZED, VARIANTS, OCCURRENCES FROM norm JOIN var USING (NORMALIZED)
+"""

@@ -163,3 +163,44 @@ def declared_type_replace_load(
     rows = read_table(spark, source_dir, "investment_projects")
     replace_table(rows, table, folder, column_types or PROJECT_REGISTRY_TYPES)
     return spark.table(table)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_SPENDING_TEXT = ("FUENTE_FINANC", "GENERICA", "ESPECIFICA_DET", "META_NOMBRE", "ARCHIVO")
+
+
+def _spending_select(text_expr: str) -> str:
+    cols = [
+        "ANO_EJE", "MES_EJE", "SEC_EJEC", "SEC_FUNC", "COD_UNICO", "FUENTE_FINANC",
+        "ID_CLASIFICADOR", "GENERICA", "ESPECIFICA_DET", "META_NOMBRE", "MONTO_PIA", "MONTO_PIM",
+        "MONTO_CERTIFICADO", "MONTO_DEVENGADO", "MONTO_GIRADO", "FECHA_CARGA", "ARCHIVO",
+    ]
+    return "SELECT " + ", ".join(
+        (text_expr.format(c=c) + f" AS {c}") if c in _SPENDING_TEXT else c for c in cols
+    ) + " FROM daily_spending"
+
+
+SANITIZED_SPENDING_SQL = _spending_select("translate({c}, chr(10) || chr(13) || '|', '+++')")
+
+TRIMMED_SPENDING_SQL = _spending_select(
+    "trim(replace(replace({c}, chr(13), ''), chr(10), ''), ' ')"
+)
+
+REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TABLE_NAME, count(*) AS ROWS, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS DISTINCT_ROWS, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS REPEATED_ROWS FROM {t}"
+    for t in REPEAT_TABLES
+)
+
+APPEND_WIDTH_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS COLUMN_NAME, "
+    f"CAST(greatest(COALESCE(max(length({c})) FILTER (WHERE ANO_EJE < 2024), 0), 1) AS INTEGER) AS TARGET_WIDTH, "
+    f"CAST(COALESCE(max(length({c})) FILTER (WHERE ANO_EJE = 2024), 0) AS INTEGER) AS BATCH_WIDTH, "
+    f"COALESCE(max(length({c})) FILTER (WHERE ANO_EJE = 2024), 0) <= "
+    f"greatest(COALESCE(max(length({c})) FILTER (WHERE ANO_EJE < 2024), 0), 1) AS FITS "
+    f"FROM daily_spending"
+    for c in _SPENDING_TEXT
+)
+
+PROJECT_REGISTRY_SQL = "SELECT * FROM investment_projects"

@@ -225,7 +225,7 @@ def spending_row_validation(
     checked = validate_spending(_spending(spark, source_dir), _units(spark, source_dir))
     checked.write.partitionBy("VALIDO").parquet(f"{folder}/validated")
     back = spark.read.parquet(f"{folder}/validated")
-    return back.select(*SPENDING_COLUMNS, "VALIDO", "MOTIVOS")
+    return back.select(*SPENDING_COLUMNS, F.col("VALIDO").cast("boolean"), "MOTIVOS")
 
 
 def write_partitioned(df: DataFrame, folder: str, by: list[str]) -> None:
@@ -346,3 +346,93 @@ def spending_feed_load(
     return loaded.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spending.schema.fields]
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+CURRENT_SPENDING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_spending),
+m AS (SELECT ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC, max(FECHA_CARGA) AS mx
+      FROM daily_spending GROUP BY ALL)
+SELECT d.* FROM d JOIN m USING (ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC)
+WHERE d.FECHA_CARGA = m.mx
+"""
+
+PROJECT_COST_OVERRUN_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL}),
+a AS (SELECT COD_UNICO, max(MONTO_VIABLE) AS MONTO_VIABLE FROM investment_projects
+      WHERE COD_UNICO IS NOT NULL GROUP BY COD_UNICO),
+s AS (SELECT COD_UNICO, sum(MONTO_DEVENGADO) AS dev FROM cur GROUP BY COD_UNICO)
+SELECT a.COD_UNICO, a.MONTO_VIABLE, COALESCE(s.dev, 0.0) AS DEVENGADO,
+       CASE WHEN a.MONTO_VIABLE <> 0 THEN COALESCE(s.dev, 0.0) / a.MONTO_VIABLE END AS RATIO,
+       CASE WHEN a.MONTO_VIABLE IS NOT NULL THEN COALESCE(s.dev, 0.0) > a.MONTO_VIABLE END AS OVERRUN
+FROM a LEFT JOIN s USING (COD_UNICO)
+"""
+
+UNIT_ACTIVITY_OVERVIEW_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL})
+SELECT u.SEC_EJEC, u.NOMBRE_EJECUTORA,
+  (SELECT count(DISTINCT h.COD_UNICO) FROM execution_history h WHERE h.SEC_EJEC = u.SEC_EJEC) AS PROYECTOS,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM transmission_log) t
+   WHERE t.i_sec_ejec = u.SEC_EJEC AND t.i_trans_anno = 2024) AS TRANSMISIONES_2024,
+  (SELECT max(t.dt_generacion_fecha) FROM transmission_log t WHERE t.i_sec_ejec = u.SEC_EJEC) AS ULTIMA_GENERACION,
+  COALESCE((SELECT sum(c.MONTO_DEVENGADO) FROM cur c WHERE c.SEC_EJEC = u.SEC_EJEC AND c.ANO_EJE = 2024), 0.0)
+    AS DEVENGADO_2024
+FROM exec_units u
+"""
+
+UNIT_EXECUTION_RATE_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL}),
+a AS (SELECT ANO_EJE, SEC_EJEC, COALESCE(sum(MONTO_PIM), 0.0) AS PIM,
+             COALESCE(sum(MONTO_DEVENGADO), 0.0) AS DEVENGADO FROM cur GROUP BY ALL)
+SELECT a.ANO_EJE, a.SEC_EJEC, u.NOMBRE_EJECUTORA, a.PIM, a.DEVENGADO,
+       CASE WHEN a.PIM <> 0 THEN a.DEVENGADO / a.PIM END AS AVANCE
+FROM a LEFT JOIN exec_units u USING (SEC_EJEC)
+"""
+
+CUMULATIVE_MONTHLY_SPENDING_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL}),
+m AS (SELECT ANO_EJE, SEC_EJEC, MES_EJE, COALESCE(sum(MONTO_DEVENGADO), 0.0) AS DEVENGADO_MES
+      FROM cur GROUP BY ALL)
+SELECT *, sum(DEVENGADO_MES) OVER (PARTITION BY ANO_EJE, SEC_EJEC ORDER BY MES_EJE) AS DEVENGADO_ACUM FROM m
+"""
+
+TOP_SPENDING_UNITS_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL}),
+a AS (SELECT c.ANO_EJE, u.DEPARTAMENTO, c.SEC_EJEC, COALESCE(sum(c.MONTO_DEVENGADO), 0.0) AS DEVENGADO
+      FROM cur c JOIN exec_units u USING (SEC_EJEC) GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY ANO_EJE, DEPARTAMENTO ORDER BY DEVENGADO DESC) AS INTEGER) AS RANK FROM a)
+SELECT * FROM r WHERE RANK <= 10
+"""
+
+SPENDING_ROLLUP_SQL = f"""
+WITH cur AS ({CURRENT_SPENDING_SQL})
+SELECT CASE grouping(ANO_EJE, GENERICA, ID_CLASIFICADOR) WHEN 0 THEN 'clasificador' WHEN 1 THEN 'generica'
+            WHEN 3 THEN 'anio' ELSE 'total' END AS NIVEL,
+       ANO_EJE, GENERICA, ID_CLASIFICADOR,
+       COALESCE(sum(MONTO_PIM), 0.0) AS PIM, COALESCE(sum(MONTO_CERTIFICADO), 0.0) AS CERTIFICADO,
+       COALESCE(sum(MONTO_DEVENGADO), 0.0) AS DEVENGADO, COALESCE(sum(MONTO_GIRADO), 0.0) AS GIRADO
+FROM cur GROUP BY ROLLUP (ANO_EJE, GENERICA, ID_CLASIFICADOR)
+"""
+
+SPENDING_ROW_VALIDATION_SQL = """
+WITH v AS (
+  SELECT s.*, concat_ws(',',
+     CASE WHEN s.MES_EJE IS NULL OR s.MES_EJE NOT BETWEEN 1 AND 12 THEN 'mes' END,
+     CASE WHEN u.SEC_EJEC IS NULL THEN 'unidad' END,
+     CASE WHEN s.MONTO_PIM IS NULL OR s.MONTO_PIM < 0 THEN 'pim' END,
+     CASE WHEN s.MONTO_DEVENGADO IS NULL THEN 'devengado' END,
+     CASE WHEN s.META_NOMBRE IS NULL OR trim(s.META_NOMBRE, ' ') = '' THEN 'meta' END,
+     CASE WHEN s.MONTO_DEVENGADO > s.MONTO_CERTIFICADO THEN 'exceso' END) AS m
+  FROM daily_spending s LEFT JOIN (SELECT DISTINCT SEC_EJEC FROM exec_units) u ON s.SEC_EJEC = u.SEC_EJEC)
+SELECT * EXCLUDE (m), m = '' AS VALIDO, CASE WHEN m <> '' THEN m END AS MOTIVOS FROM v
+"""
+
+SPENDING_PARTITION_COUNTS_SQL = """
+SELECT ANO_EJE, MES_EJE, count(*) AS ROWS FROM daily_spending GROUP BY ALL
+"""
+
+SPENDING_UPSERT_SQL = CURRENT_SPENDING_SQL
+
+SPENDING_YEAR_SQL = "SELECT * FROM daily_spending WHERE ANO_EJE = 2024"
+
+APPROX_PROJECTS_FILAS_SQL = "SELECT SEC_EJEC, count(*) AS FILAS FROM daily_spending GROUP BY SEC_EJEC"

@@ -238,3 +238,68 @@ def reporting_dates(spark: SparkSession, source_dir: str) -> DataFrame:
         p2.alias("PREVIOUS_2"),
         p3.alias("PREVIOUS_3"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+TRANSMISSION_STATUS_SQL = """
+SELECT i_trans_anno AS TRANS_ANNO, i_sec_ejec AS SEC_EJEC,
+       strftime(max(dt_generacion_fecha), '%d/%m/%Y') AS FECHA,
+       strftime(max(dt_proceso_inicio), '%H:%M:%S') AS HORA,
+       CASE WHEN CAST(max(dt_generacion_fecha) AS DATE) = DATE '2024-06-30' THEN 'SI' ELSE 'NO' END AS ENVIO_HOY,
+       CAST(NULL AS VARCHAR) AS CANTIDAD
+FROM transmission_log WHERE i_trans_anno >= 2020 GROUP BY i_trans_anno, i_sec_ejec
+"""
+
+TRANSMISSION_STATUS_AS_LOGGED_SQL = """
+SELECT CAST(d.D AS DATE) AS AS_OF, t.i_trans_anno AS TRANS_ANNO, t.i_sec_ejec AS SEC_EJEC,
+       strftime(max(t.dt_generacion_fecha), '%d/%m/%Y') AS FECHA,
+       strftime(max(t.dt_proceso_inicio), '%H:%M:%S') AS HORA,
+       CASE WHEN CAST(max(t.dt_generacion_fecha) AS DATE) = CAST(d.D AS DATE) THEN 'SI' ELSE 'NO' END AS ENVIO_HOY,
+       CAST(NULL AS VARCHAR) AS CANTIDAD
+FROM range(TIMESTAMP '2024-06-01', TIMESTAMP '2024-07-01', INTERVAL 1 DAY) d(D)
+JOIN transmission_log t ON t.dt_registro < d.D + INTERVAL 1 DAY
+WHERE t.i_trans_anno >= 2020
+GROUP BY d.D, t.i_trans_anno, t.i_sec_ejec
+"""
+
+DAILY_TRANSMISSION_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM transmission_log
+           WHERE dt_generacion_fecha IS NOT NULL AND i_trans_anno IS NOT NULL)
+SELECT CAST(dt_generacion_fecha AS DATE) AS DIA, i_trans_anno AS TRANS_ANNO,
+       count(DISTINCT i_sec_ejec) AS UNIDADES, count(*) AS TRANSMISIONES,
+       count(*) FILTER (WHERE upper(trim(s_estado, ' ')) = 'ERROR') AS ERRORES
+FROM r GROUP BY 1, 2
+"""
+
+SILENT_UNITS_SQL = """
+SELECT u.SEC_EJEC, u.NOMBRE_EJECUTORA,
+       (SELECT max(t.dt_generacion_fecha) FROM transmission_log t
+        WHERE t.i_sec_ejec = u.SEC_EJEC AND CAST(t.dt_generacion_fecha AS DATE) <= DATE '2024-06-30') AS ULTIMA_GENERACION
+FROM exec_units u
+WHERE NOT EXISTS (SELECT 1 FROM transmission_log t WHERE t.i_sec_ejec = u.SEC_EJEC
+                  AND CAST(t.dt_generacion_fecha AS DATE) BETWEEN DATE '2024-06-24' AND DATE '2024-06-30')
+"""
+
+LATE_LOG_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM transmission_log),
+b AS (SELECT i_sec_ejec, dt_registro,
+             CASE WHEN dt_generacion_fecha IS NULL THEN dt_proceso_inicio
+                  WHEN dt_proceso_inicio IS NULL THEN dt_generacion_fecha
+                  ELSE greatest(dt_generacion_fecha, dt_proceso_inicio) END AS base FROM r)
+SELECT i_sec_ejec AS SEC_EJEC, count(*) AS ROWS,
+       count(*) FILTER (WHERE epoch_us(dt_registro) - epoch_us(base) > 86400000000) AS LATE_ROWS,
+       max(epoch_us(dt_registro) - epoch_us(base)) / 3600e6 AS MAX_LATENESS_HOURS
+FROM b WHERE base IS NOT NULL GROUP BY i_sec_ejec
+"""
+
+REPORTING_DATES_SQL = """
+WITH d AS (SELECT DISTINCT CAST(dt_generacion_fecha AS DATE) AS DAY FROM transmission_log
+           WHERE dt_generacion_fecha IS NOT NULL),
+w AS (SELECT DAY, isodow(DAY) AS k FROM d)
+SELECT DAY,
+  CAST(DAY - CAST([2,0,0,0,0,0,1][k] AS INTEGER) AS DATE) AS REPORT_DATE,
+  strftime(DAY - CAST([3,1,1,1,1,1,2][k] AS INTEGER), '%b-%d') AS PREVIOUS_1,
+  strftime(DAY - CAST([4,4,2,2,2,2,3][k] AS INTEGER), '%b-%d') AS PREVIOUS_2,
+  strftime(DAY - CAST([5,5,5,3,3,3,4][k] AS INTEGER), '%b-%d') AS PREVIOUS_3
+FROM w
+"""

@@ -56,7 +56,7 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_window_alerts(samples: DataFrame, folder: str, lateness: str = "4 days") -> None:
-    """Hourly windows per host over the sample stream.
+    """Hourly windows per host over the sample stream (results partitioned by month).
 
     Exact repeats are dropped with state kept for ``lateness``; window aggregates are kept
     in the checkpointed state and each micro-batch merges the windows it updated into the
@@ -87,9 +87,9 @@ def run_window_alerts(samples: DataFrame, folder: str, lateness: str = "4 days")
             "MAX_CPU",
             "MAX_RAM",
             to_gibibytes(F.col("min_free_e")).alias("MIN_FREE_E_GB"),
-        ).withColumn("DIA", F.to_date("WINDOW_START"))
+        ).withColumn("MES", F.date_format("WINDOW_START", "yyyy-MM"))
         merge_by_key(
-            rows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["DIA"],
+            rows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["MES"],
             f"{folder}/staging/{batch_id}",
         )
 
