@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.functions.dates import event_time_to_ntz, ntz_to_event_time
 from caudal.functions.monitoring import alert_text, sample_breaches, to_gibibytes
 from caudal.plans.resources import ALERT_COLUMNS, SAMPLE_COLUMNS, alerts
-from caudal.sinks.partitions import batch_folder, merge_by_key, read_batches
+from caudal.operators.merge import new_distinct_rows
+from caudal.sinks.partitions import batch_folder, merge_by_key, read_batches, read_if_present
 from caudal.streaming.runner import run_until_idle
 
 ALERT_DDL = (
@@ -55,45 +55,53 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/alerts", ALERT_DDL).select(*ALERT_COLUMNS)
 
 
-def run_window_alerts(samples: DataFrame, folder: str, lateness: str = "4 days") -> None:
-    """Hourly windows per host over the sample stream (results partitioned by month).
+def run_window_alerts(samples: DataFrame, folder: str) -> None:
+    """Hourly windows per host over the sample stream, exact for rows of any lateness.
 
-    Exact repeats are dropped with state kept for ``lateness``; window aggregates are kept
-    in the checkpointed state and each micro-batch merges the windows it updated into the
-    result folder (partitioned by day), so late rows within ``lateness`` are counted and
-    replayed batches change nothing.
+    Window state lives in two month-partitioned tables under ``folder``: the distinct
+    samples seen so far and the window results. Each micro-batch adds its new distinct
+    samples to the store (rows already stored are skipped, so a replayed batch adds
+    nothing), then recomputes only the windows it touched from the stored samples of
+    those months and merges them into the results. The checkpoint records which input
+    has been processed.
     """
-    flagged = (
-        samples.withColumn("event_time", ntz_to_event_time(F.col("SAMPLE_TS")))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates([*SAMPLE_COLUMNS, "event_time"])
-        .withColumn("alert", sample_breaches().cast("int"))
-    )
-    windows = flagged.groupBy("HOST", F.window("event_time", "1 hour")).agg(
-        F.count("*").alias("SAMPLES"),
-        F.sum("alert").cast("bigint").alias("ALERTS"),
-        F.max("CPU").alias("MAX_CPU"),
-        F.max("RAM").alias("MAX_RAM"),
-        F.min("FREE_E").alias("min_free_e"),
-    )
+    store = f"{folder}/samples"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "HOST",
-            event_time_to_ntz(F.col("window.start")).alias("WINDOW_START"),
-            event_time_to_ntz(F.col("window.end")).alias("WINDOW_END"),
-            "SAMPLES",
-            "ALERTS",
-            "MAX_CPU",
-            "MAX_RAM",
-            to_gibibytes(F.col("min_free_e")).alias("MIN_FREE_E_GB"),
-        ).withColumn("MES", F.date_format("WINDOW_START", "yyyy-MM"))
+        rows = batch.select(*SAMPLE_COLUMNS).withColumn(
+            "MES", F.date_format("SAMPLE_TS", "yyyy-MM")
+        )
+        months = rows.select("MES").distinct()
+        known = read_if_present(batch.sparkSession, store)
+        if known is not None:
+            known = known.join(months, "MES", "left_semi")
+            fresh = new_distinct_rows(known.select(*rows.columns), rows)
+        else:
+            fresh = rows.distinct()
+        fresh.write.mode("append").partitionBy("MES").parquet(store)
+
+        hour = F.date_trunc("hour", F.col("SAMPLE_TS"))
+        touched = rows.select("HOST", "MES", hour.alias("WINDOW_START")).distinct()
+        stored = batch.sparkSession.read.parquet(store).join(months, "MES", "left_semi")
+        windows = (
+            stored.withColumn("WINDOW_START", hour)
+            .join(touched, ["HOST", "MES", "WINDOW_START"], "left_semi")
+            .groupBy("HOST", "MES", "WINDOW_START")
+            .agg(
+                F.count("*").alias("SAMPLES"),
+                F.count_if(sample_breaches()).alias("ALERTS"),
+                F.max("CPU").alias("MAX_CPU"),
+                F.max("RAM").alias("MAX_RAM"),
+                to_gibibytes(F.min("FREE_E")).alias("MIN_FREE_E_GB"),
+            )
+            .withColumn("WINDOW_END", F.col("WINDOW_START") + F.expr("INTERVAL 1 HOUR"))
+        )
         merge_by_key(
-            rows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["MES"],
+            windows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["MES"],
             f"{folder}/staging/{batch_id}",
         )
 
-    run_until_idle(windows, process, f"{folder}/checkpoint", output_mode="update")
+    run_until_idle(samples, process, f"{folder}/checkpoint")
 
 
 def alert_windows(spark: SparkSession, folder: str) -> DataFrame:
