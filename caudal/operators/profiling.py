@@ -179,8 +179,9 @@ def column_statistics(df: DataFrame) -> DataFrame:
     """Exact statistics per column: ROWS, NULLS, DISTINCT_VALUES (non-null, exact), and
     MIN_VALUE / MAX_VALUE in the column's own ordering, rendered as text.
 
-    The distinct counts of all columns are computed in the same aggregate; Spark expands
-    each row once per column and combines map side before the shuffle.
+    Counts, minima and maxima come from one aggregate. Distinct values are counted on the
+    non-null (column, value) pairs: each row is unpivoted into narrow pairs that are
+    combined map side, shuffled once and counted per column.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -188,23 +189,51 @@ def column_statistics(df: DataFrame) -> DataFrame:
         c = _q(f.name)
         aggs += [
             F.count(c).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             F.min(c).cast("string").alias(f"lo{i}"),
             F.max(c).cast("string").alias(f"hi{i}"),
         ]
     stats = df.agg(*aggs)
     entries = [
         F.struct(
+            F.lit(i).alias("i"),
             F.lit(f.name).alias("COLUMN_NAME"),
             F.col("rows").alias("ROWS"),
             (F.col("rows") - F.col(f"n{i}")).alias("NULLS"),
-            F.col(f"d{i}").alias("DISTINCT_VALUES"),
             F.col(f"lo{i}").alias("MIN_VALUE"),
             F.col(f"hi{i}").alias("MAX_VALUE"),
         )
         for i, f in enumerate(fields)
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    per_column = stats.select(F.inline(F.array(*entries)))
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), _distinct_key(_q(f.name), f.dataType).alias("v"))
+                    for i, f in enumerate(fields)
+                ]
+            )
+        )
+    ).where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("i").agg(F.count("*").alias("DISTINCT_VALUES"))
+    return (
+        per_column.join(distinct, "i", "left")
+        .select(
+            "COLUMN_NAME",
+            "ROWS",
+            "NULLS",
+            F.coalesce("DISTINCT_VALUES", F.lit(0)).alias("DISTINCT_VALUES"),
+            "MIN_VALUE",
+            "MAX_VALUE",
+        )
+    )
+
+
+def _distinct_key(c: Column, dt: DataType) -> Column:
+    """Text that is equal exactly when two values are equal (floats: -0.0 equals 0.0)."""
+    if isinstance(dt, _FLOATING):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:

@@ -65,24 +65,20 @@ def transmission_status_report(
 
     The report has one row per year and unit, so one task writes the workbook.
     """
-    report = transmission_status(read_table(spark, source_dir, "transmission_log"), as_of)
     folder = folder or run_folder(spark, "transmission_status_report")
+    transmission_status(read_table(spark, source_dir, "transmission_log"), as_of).write.parquet(
+        f"{folder}/rows"
+    )
+    report = spark.read.parquet(f"{folder}/rows")
     exported = write_workbooks(
         report.withColumn("__report", F.lit("estado_transmisiones")).repartition(1),
         folder,
         key="__report",
         sheet_name="estado",
-    )
-    exported = exported.collect()
+    ).collect()
     if len(exported) != 1:
         raise RuntimeError(f"expected one report workbook, got {len(exported)}")
-    return spark.read.parquet(_stash(report, folder))
-
-
-def _stash(df: DataFrame, folder: str) -> str:
-    path = f"{folder}/rows"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return report
 
 
 def transmission_status_as_logged(

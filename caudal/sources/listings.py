@@ -70,3 +70,32 @@ def listing_changes(manifest: DataFrame) -> DataFrame:
         change.alias("CHANGE"),
         F.coalesce("modified_at", "prev_modified").alias("MODIFIED_AT"),
     ).where(F.col("CHANGE").isNotNull())
+
+
+def scan_tree(spark, root: str, glob: str | None = None):
+    """Every regular file below ``root`` at any depth (a local folder or any Hadoop file
+    system URI): path, path relative to ``root``, modification time and length. File
+    contents are not read unless selected from ``read_tree``."""
+    return read_tree(spark, root, glob).drop("content")
+
+
+def read_tree(spark, root: str, glob: str | None = None):
+    """``scan_tree`` with a ``content`` column holding each file's bytes, read in parallel."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    df = reader.load(root)
+    prefix = F.regexp_replace(F.col("path"), r"^file:", "")
+    base = root.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:") :]
+    rel = F.when(
+        prefix.startswith(base + "/"), F.substring(prefix, len(base) + 2, 1 << 30)
+    ).otherwise(F.col("path"))
+    return df.select(
+        "path",
+        rel.alias("relative_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "length",
+        "content",
+    )
