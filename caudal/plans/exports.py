@@ -12,7 +12,7 @@ from caudal.sources.workbooks import read_workbook_grids
 from caudal.storage import read_table, run_folder
 
 # Options that make Spark's CSV writer and reader agree on every value: doubled quotes,
-# quoted empty strings, unquoted empty fields as NULL, no trimming, microsecond times.
+# unquoted empty fields as NULL, no trimming, microsecond times.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -30,13 +29,25 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as comma-separated UTF-8 text with a header, replacing ``folder``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    """Write ``df`` as comma-separated UTF-8 text with a header, replacing ``folder``.
+    An empty string is written as two double quotes, NULL as an empty field."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read what ``write_csv`` wrote, with the given schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+    """Read what ``write_csv`` wrote, with the given schema (a quoted empty field is an
+    empty string, an unquoted one NULL).
+
+    The CSV parser hands an unquoted empty field over as the NULL marker and a quoted one
+    as the empty value; a NUL character as the marker keeps the two apart.
+    """
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(folder)
+    )
 
 
 def csv_write(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:

@@ -290,8 +290,8 @@ def spending_upsert(spark: SparkSession, source_dir: str, folder: str | None = N
 
 
 def feed_file_version(manifest: DataFrame, year: int, as_of=None):
-    """(path, modified_at) of the latest version of the yearly feed file ``<year>.zip``
-    modified on ``as_of`` (default: the day of its latest modification), or None."""
+    """From a remote listing: (path, modified_at) of the latest version of the yearly feed
+    file ``<year>.zip`` modified on ``as_of`` (default: its latest modification), or None."""
     name = f"{year}.zip"
     files = manifest.where(~F.col("is_dir") & (F.col("name") == name))
     if as_of is not None:
@@ -300,6 +300,18 @@ def feed_file_version(manifest: DataFrame, year: int, as_of=None):
     return None if row.m is None else (row.m.path, row.m.modified_at)
 
 
+def feed_arrival(spending: DataFrame, year: int, as_of=None):
+    """From the feed itself: (file name, latest load time) of the rows of ``year`` loaded
+    from ``<year>.zip`` (any case), on ``as_of`` when given; None when nothing arrived."""
+    rows = spending.where(
+        (F.col("ANO_EJE") == year) & (F.lower(F.col("ARCHIVO")) == f"{year}.zip")
+    )
+    if as_of is not None:
+        rows = rows.where(F.to_date("FECHA_CARGA") == F.lit(as_of))
+    latest = rows.agg(F.max("FECHA_CARGA").alias("m")).first().m
+    return None if latest is None else (f"{year}.zip", latest)
+
+
 def spending_feed_load(
     spark: SparkSession,
     source_dir: str,
@@ -309,14 +321,16 @@ def spending_feed_load(
     folder: str | None = None,
 ) -> DataFrame:
     """Load one budget year of the feed into its own table once the year's feed file has
-    arrived: types and widths derived from the data, table dropped and recreated, statistics
-    gathered, and the feed file version recorded so that it is not loaded again."""
+    arrived (rows loaded from ``<year>.zip``, on ``as_of`` when given): types and widths
+    derived from the data, table dropped and recreated, statistics gathered, and the feed
+    file version recorded so that it is not loaded again."""
     from caudal.operators.profiling import profile_types
     from caudal.sinks.tables import replace_table
 
     folder = folder or run_folder(spark, "spending_feed_load")
     table = table or f"gasto_diario_{year}"
-    version = feed_file_version(read_table(spark, source_dir, "file_manifest"), year, as_of)
+    spending = _spending(spark, source_dir)
+    version = feed_arrival(spending, year, as_of)
     if version is None:
         raise RuntimeError(f"the feed file {year}.zip has not arrived")
     ledger = f"{folder}/processed"
@@ -330,7 +344,6 @@ def spending_feed_load(
     except Exception as e:  # no ledger yet
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
-    spending = _spending(spark, source_dir)
     if not seen or not spark.catalog.tableExists(table):
         rows = spending.where(F.col("ANO_EJE") == year)
         types = {

@@ -10,6 +10,7 @@ SOURCE = os.path.join(DATA, "sf0.001")
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
