@@ -66,3 +66,24 @@ def running_count(
         .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
         .drop("__chunk", "__f", "__local", "__offset")
     )
+
+
+def next_in_order(
+    df: DataFrame, group: Sequence[str], order_col: str, chunk: Column, out: str = "NEXT"
+) -> DataFrame:
+    """Add ``out``: the next row's ``order_col`` within the group (NULL for the last).
+
+    ``df`` should hold one row per (group, order value).
+    """
+    g = list(group)
+    c = df.withColumn("__chunk", chunk)
+    local = Window.partitionBy(*g, "__chunk").orderBy(order_col)
+    c = c.withColumn("__next_local", F.lead(order_col).over(local))
+    chunks = c.groupBy(*g, "__chunk").agg(F.min(order_col).alias("__first"))
+    across = Window.partitionBy(*g).orderBy("__chunk")
+    chunks = chunks.select(*g, "__chunk", F.lead("__first").over(across).alias("__next_chunk"))
+    return (
+        c.join(chunks, [*g, "__chunk"])
+        .withColumn(out, F.coalesce("__next_local", "__next_chunk"))
+        .drop("__chunk", "__next_local", "__next_chunk")
+    )

@@ -6,12 +6,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from caudal.functions.dates import effective_year, transaction_date
 from caudal.functions.text import normalized_name
 from caudal.operators.latest import rows_at_latest
 from caudal.operators.merge import replace_groups
+from caudal.operators.sequences import next_in_order
 from caudal.sinks.tables import reload_table
 from caudal.storage import read_table, run_folder
 
@@ -123,8 +123,9 @@ def unit_periods(history: DataFrame) -> DataFrame:
     """Validity periods of each project's execution units: from each transaction date to the
     project's next later transaction date.
 
-    The next date is looked up on the distinct (project, date) pairs only, so the window
-    holds one row per date of a project rather than its records.
+    The next date is looked up on the distinct (project, date) pairs, per project and month
+    with the month borders carried by a one-row-per-month summary, so no task holds all
+    dates of a project.
     """
     rows = (
         history.select(
@@ -136,12 +137,8 @@ def unit_periods(history: DataFrame) -> DataFrame:
         .distinct()
     )
     dates = rows.select("COD_UNICO", "VALID_FROM").distinct()
-    following = dates.select(
-        "COD_UNICO",
-        "VALID_FROM",
-        F.lead("VALID_FROM").over(Window.partitionBy("COD_UNICO").orderBy("VALID_FROM")).alias(
-            "VALID_TO"
-        ),
+    following = next_in_order(
+        dates, ["COD_UNICO"], "VALID_FROM", F.date_trunc("month", F.col("VALID_FROM")), out="VALID_TO"
     )
     return rows.join(following, ["COD_UNICO", "VALID_FROM"]).select(
         "COD_UNICO", *UNIT_COLUMNS, "VALID_FROM", "VALID_TO"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from caudal.sinks.files import join_path, open_output
+from caudal.sinks.files import atomic_output, join_path
 
 MAX_SHEET_ROWS = 1_048_576  # rows per worksheet, header row included
 
@@ -106,7 +106,7 @@ class WorkbookWriter:
         self.columns = list(columns)
         self.sheet_name = sheet_name
         self.max_body = max_rows - 1
-        self._stream = open_output(path)
+        self._stream = atomic_output(path)
         self._zip = zipfile.ZipFile(self._stream, "w", zipfile.ZIP_DEFLATED)
         self._sheet = None
         self._sheets: list[str] = []
