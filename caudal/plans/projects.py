@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caudal.functions.dates import effective_year, transaction_date
 from caudal.functions.text import normalized_name
 from caudal.operators.latest import rows_at_latest
-from caudal.operators.merge import replace_groups
 from caudal.operators.sequences import next_in_order
+from caudal.sinks.partitions import merge_by_key
 from caudal.sinks.tables import reload_table
 from caudal.storage import read_table, run_folder
 
@@ -86,30 +86,41 @@ def project_history_refresh(
     return spark.table(table)
 
 
-def merge_history(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace every target row of each project (COD_UNICO) present in ``batch`` by the
-    batch rows. Merging the same batch again changes nothing."""
-    return replace_groups(target, batch, ["COD_UNICO"])
+HISTORY_BUCKETS = 64
+
+
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("BUCKET", F.pmod(F.xxhash64("COD_UNICO"), F.lit(buckets)).cast("int"))
+
+
+def merge_history(batch: DataFrame, folder: str, staging: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Merge history rows into the history folder: every stored row of a project (COD_UNICO)
+    present in ``batch`` is replaced by the batch rows; other projects stay.
+
+    The folder is partitioned by a hash bucket of the project code, so a merge reads and
+    rewrites only the buckets of the projects in the batch. Merging the same batch again
+    changes nothing.
+    """
+    merge_by_key(_with_bucket(batch, buckets), folder, ["COD_UNICO"], ["BUCKET"], staging)
 
 
 def project_history_upsert(
     spark: SparkSession,
     source_dir: str,
     split: _dt.date = _dt.date(2021, 1, 1),
-    table: str = "historial_proyectos_merge",
-    root: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Load the history of records modified before ``split`` (or never), then merge in the
     history of records modified on or after it, replacing those projects' rows."""
     history, projects = _history_inputs(spark, source_dir)
-    root = root or run_folder(spark, "project_history_upsert")
+    folder = folder or run_folder(spark, "project_history_upsert")
     modified = F.col("FEC_MODI")
     old = history.where(modified.isNull() | (modified < F.lit(split)))
     new = history.where(modified >= F.lit(split))
-    reload_table(project_history(old, projects), table, root)
-    merged = merge_history(spark.table(table), project_history(new, projects))
-    reload_table(merged, table, root)
-    return spark.table(table)
+    store = f"{folder}/historial"
+    merge_history(project_history(old, projects), store, f"{folder}/staging/initial")
+    merge_history(project_history(new, projects), store, f"{folder}/staging/batch")
+    return spark.read.parquet(store).select(*HISTORY_COLUMNS)
 
 
 def latest_project_state(spark: SparkSession, source_dir: str) -> DataFrame:
