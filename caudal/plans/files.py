@@ -274,6 +274,20 @@ def operator_files_parse(
     )
 
 
+def feed_file_versions(spark: SparkSession, source_dir: str, root: str = "/CONSULTA") -> DataFrame:
+    """Per file below ``root`` (the yearly feed archives): in how many listings it appeared,
+    how many versions (distinct modification times) were seen, its first and last
+    modification time and the day of the latest listing that showed it."""
+    m = read_table(spark, source_dir, "file_manifest").where(under("path", root) & ~F.col("is_dir"))
+    return m.groupBy(F.col("path").alias("PATH")).agg(
+        F.count_distinct("listed_at").alias("LISTINGS"),
+        F.count_distinct("modified_at").alias("VERSIONS"),
+        F.min("modified_at").alias("FIRST_MODIFIED"),
+        F.max("modified_at").alias("LAST_MODIFIED"),
+        F.to_date(F.max("listed_at")).alias("LAST_SEEN"),
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 FILE_FRESHNESS_SQL = """
 SELECT split_part(path, '/', 3) AS FEED,
@@ -316,3 +330,10 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at D
 SELECT substr(path, 15) AS RELATIVE_PATH, modified_at AS MODIFIED_AT, length AS LENGTH, content AS CONTENT
 FROM r WHERE rn = 1
 """
+
+FEED_FILE_VERSIONS_SQL = """
+SELECT path AS PATH, count(DISTINCT listed_at) AS LISTINGS, count(DISTINCT modified_at) AS VERSIONS,
+       min(modified_at) AS FIRST_MODIFIED, max(modified_at) AS LAST_MODIFIED,
+       CAST(max(listed_at) AS DATE) AS LAST_SEEN
+FROM file_manifest WHERE starts_with(path, '/CONSULTA/') AND NOT is_dir GROUP BY path
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from caudal.operators.joins import broadcast_if_small
-from caudal.operators.latest import current_spending_records
+from caudal.operators.latest import SPENDING_RECORD_KEY, current_spending_records
 from caudal.storage import read_table, run_folder
 
 SPENDING_COLUMNS = [
@@ -361,6 +361,27 @@ def spending_feed_load(
     )
 
 
+def spending_reload_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per budget year and month: rows, distinct records, records loaded more than once
+    (several load times) and exact repeated rows, to size deduplication and reloads."""
+    s = _spending(spark, source_dir)
+    key = list(SPENDING_RECORD_KEY)
+    per_record = (
+        s.select(*key, "FECHA_CARGA").distinct()
+        .groupBy(*key).agg(F.count("*").alias("loads"))
+        .groupBy("ANO_EJE", "MES_EJE")
+        .agg(F.count("*").alias("REGISTROS"), F.count_if(F.col("loads") > 1).alias("RECARGADOS"))
+    )
+    per_row = (
+        s.groupBy(*s.columns).agg(F.count("*").alias("n"))
+        .groupBy("ANO_EJE", "MES_EJE")
+        .agg(F.sum("n").cast("bigint").alias("FILAS"), (F.sum("n") - F.count("*")).cast("bigint").alias("REPETIDAS"))
+    )
+    return per_row.join(per_record, ["ANO_EJE", "MES_EJE"]).select(
+        "ANO_EJE", "MES_EJE", "FILAS", "REGISTROS", "RECARGADOS", "REPETIDAS"
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 CURRENT_SPENDING_SQL = """
 WITH d AS (SELECT DISTINCT * FROM daily_spending),
@@ -449,3 +470,14 @@ SPENDING_UPSERT_SQL = CURRENT_SPENDING_SQL
 SPENDING_YEAR_SQL = "SELECT * FROM daily_spending WHERE ANO_EJE = 2024"
 
 APPROX_PROJECTS_FILAS_SQL = "SELECT SEC_EJEC, count(*) AS FILAS FROM daily_spending GROUP BY SEC_EJEC"
+
+SPENDING_RELOAD_SUMMARY_SQL = """
+WITH r AS (SELECT ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC,
+                  count(DISTINCT FECHA_CARGA) AS loads FROM daily_spending GROUP BY ALL),
+a AS (SELECT ANO_EJE, MES_EJE, count(*) AS REGISTROS, count(*) FILTER (WHERE loads > 1) AS RECARGADOS
+      FROM r GROUP BY ALL),
+b AS (SELECT ANO_EJE, MES_EJE, count(*) AS FILAS FROM daily_spending GROUP BY ALL),
+c AS (SELECT ANO_EJE, MES_EJE, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM daily_spending) GROUP BY ALL)
+SELECT b.ANO_EJE, b.MES_EJE, b.FILAS, a.REGISTROS, a.RECARGADOS, b.FILAS - c.distinct_rows AS REPETIDAS
+FROM b JOIN a USING (ANO_EJE, MES_EJE) JOIN c USING (ANO_EJE, MES_EJE)
+"""
