@@ -94,20 +94,3 @@ def spreadsheet_serial_to_date(serial: Column) -> Column:
     """A spreadsheet day serial (days since 1899-12-30) as a date."""
     return F.date_add(F.lit(_dt.date(1899, 12, 30)), serial.cast("int"))
 
-
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
-
-
-def ntz_to_event_time(ts: Column) -> Column:
-    """A naive timestamp as a TIMESTAMP with the same wall-clock reading in UTC.
-
-    Streaming watermarks and windows need TIMESTAMP; this keeps hours and days aligned
-    with the naive values whatever the session time zone.
-    """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ), ts)
-    return F.timestamp_micros(micros)
-
-
-def event_time_to_ntz(ts: Column) -> Column:
-    """Inverse of ``ntz_to_event_time``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ))

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from caudal.operators.joins import broadcast_if_small
 from caudal.operators.latest import SPENDING_RECORD_KEY, current_spending_records
+from caudal.sinks.partitions import write_partitions
 from caudal.storage import read_table, run_folder
 
 SPENDING_COLUMNS = [
@@ -228,28 +229,13 @@ def spending_row_validation(
     return back.select(*SPENDING_COLUMNS, F.col("VALIDO").cast("boolean"), "MOTIVOS")
 
 
-def write_partitioned(df: DataFrame, folder: str, by: list[str]) -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
-
-    The rebalance hint lets adaptive execution split large partitions and merge small ones
-    before the write, so each folder gets a few well-sized files.
-    """
-    (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(folder)
-    )
-
-
 def spending_partitioned_write(
     spark: SparkSession, source_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write the whole feed partitioned by year and month; rows per partition written."""
     folder = folder or run_folder(spark, "spending_partitioned_write")
     s = _spending(spark, source_dir)
-    write_partitioned(s, f"{folder}/gasto", ["ANO_EJE", "MES_EJE"])
+    write_partitions(s, f"{folder}/gasto", ["ANO_EJE", "MES_EJE"])
     written = spark.read.parquet(f"{folder}/gasto")
     present = s.select("ANO_EJE", "MES_EJE").distinct()
     return (
@@ -277,7 +263,7 @@ def merge_current_records(spark: SparkSession, target_folder: str, batch: DataFr
             raise
         combined = batch
     current_spending_records(combined).write.parquet(staging)
-    write_partitioned(spark.read.parquet(staging), target_folder, ["ANO_EJE", "MES_EJE"])
+    write_partitions(spark.read.parquet(staging), target_folder, ["ANO_EJE", "MES_EJE"])
 
 
 def spending_upsert(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:

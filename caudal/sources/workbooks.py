@@ -9,6 +9,7 @@ become ISO timestamps, booleans TRUE/FALSE, so typing happens afterwards in Spar
 from __future__ import annotations
 
 import datetime as _dt
+import io
 import posixpath
 import re
 import zipfile
@@ -55,7 +56,7 @@ def serial_to_text(value: float, with_time: bool = True) -> str:
 
 class _Workbook:
     def __init__(self, data: bytes):
-        self.zip = zipfile.ZipFile(__import__("io").BytesIO(data))
+        self.zip = zipfile.ZipFile(io.BytesIO(data))
         names = set(self.zip.namelist())
         self.shared: list[str] = []
         if "xl/sharedStrings.xml" in names:

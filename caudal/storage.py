@@ -36,14 +36,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
-
-    Used before a job writes to a location it also reads, and wherever a recomputation
-    after a lost executor must see exactly the same rows.
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
-    return df.checkpoint(eager=True)
