@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 _SHIPPED: set[int] = set()
 
 
+def is_shipped(spark: SparkSession) -> bool:
+    """Whether ``ship_package`` already ran for this session's SparkContext."""
+    return id(spark.sparkContext) in _SHIPPED
+
+
 def ship_package(spark: SparkSession, folder: str) -> None:
     """Zip this package into ``folder`` (a local folder of the driver) and add it to the
     Python path of every executor. Calling it again in the same session does nothing."""
