@@ -111,10 +111,11 @@ def donation_workbook_flag(
         key="FILE",
         file_name="{key}_revisado.xlsx",
         sheet_name="donaciones",
+        columns=[*DONATION_FIELDS, "FLAG"],
     ).write.parquet(f"{folder}/written")
-    back = grid_records(read_workbook_grids(spark, out), ["FILE", *DONATION_FIELDS, "FLAG"])
+    back = grid_records(read_workbook_grids(spark, out), [*DONATION_FIELDS, "FLAG"])
     return back.select(
-        "FILE",
+        F.regexp_extract("path", r"([^/]+)_revisado\.xlsx$", 1).alias("FILE"),
         F.col("row_index").alias("ROW_INDEX"),
         F.col("FECHA").try_cast("timestamp_ntz").cast("date").alias("FECHA"),
         F.col("ENTIDAD").try_cast("bigint").alias("ENTIDAD"),

@@ -75,6 +75,7 @@ def transmission_status_report(
         folder,
         key="__report",
         sheet_name="estado",
+        columns=STATUS_COLUMNS,
     ).collect()
     if len(exported) != 1:
         raise RuntimeError(f"expected one report workbook, got {len(exported)}")

@@ -199,11 +199,12 @@ def write_workbooks(
     file_name: str = "{key}.xlsx",
     sheet_name: str = "Sheet1",
     max_rows: int = MAX_SHEET_ROWS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One workbook per value of ``key`` in ``folder``, written in parallel by executors.
 
-    The first sheet is ``sheet_name``; its first row holds ``df``'s column names (the key
-    column included when it is one of them) and there is no index column. A workbook
+    The first sheet is ``sheet_name``; its first row holds the names of ``columns``
+    (default: all of ``df``'s columns) and there is no index column. A workbook
     continues on further sheets once one is full. Timestamps are shown as dd/mm/yy and
     stored in full (to the millisecond).
 
@@ -211,7 +212,7 @@ def write_workbooks(
     clustered by key and sorted within partitions, so each workbook is streamed by one
     task holding one Arrow batch at a time.
     """
-    columns = df.columns
+    columns = list(columns) if columns is not None else df.columns
     key_type = df.schema[key].dataType.simpleString()
     clustered = df.withColumn("__key", F.col(key)).repartition("__key").sortWithinPartitions(
         "__key"

@@ -69,3 +69,20 @@ def test_reload_replaces_rows_and_keeps_definition(spark, scratch):
     reload_table(empty, "t_reload", scratch)
     assert spark.table("t_reload").count() == 0
     assert [f.name for f in spark.table("t_reload").schema] == ["ID", "NM"]
+
+
+def test_status_report_workbook_holds_the_report(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from caudal.plans.transmissions import STATUS_COLUMNS, transmission_status_report
+    from caudal.sources.sheets import grid_records
+    from caudal.sources.workbooks import read_workbook_grids
+    from tests.conftest import DATA
+
+    report = transmission_status_report(spark, os.path.join(DATA, "sf0.001"), folder=scratch)
+    grids = read_workbook_grids(spark, scratch)
+    assert [r.cells for r in grids.where("row_index = 0").collect()] == [STATUS_COLUMNS]
+    back = grid_records(grids, STATUS_COLUMNS).select(
+        F.col("TRANS_ANNO").cast("int"), F.col("SEC_EJEC").cast("bigint"), *STATUS_COLUMNS[2:]
+    )
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
