@@ -38,42 +38,42 @@ def _sources(deliveries: DataFrame) -> DataFrame:
     return plain.unionByName(members)
 
 
-def run_file_ingest(deliveries: DataFrame, folder: str) -> None:
-    """Parse each micro-batch of deliveries (path, modified_at, content) into typed records
-    under the batch's own folder; unreadable files go to the quarantine with the reason.
-    The checkpoint records which deliveries were processed, so a restart neither repeats
-    nor skips one."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("path", "modified_at", "content").persist()
-        try:
-            sources = _sources(batch)
-            records = parse_delimited(sources.where(F.col("ERROR").isNull()))
-            typed_spending_records(records).write.mode("overwrite").parquet(
-                batch_folder(f"{folder}/records", batch_id)
-            )
-            lower = F.lower(F.col("path"))
-            skipped = batch.where(~lower.endswith(".csv") & ~lower.endswith(".zip")).select(
-                F.col("path").alias("PATH"),
-                F.col("modified_at").alias("MODIFIED_AT"),
-                F.lit(None).cast("string").alias("MEMBER"),
-                F.lit("not a CSV file or ZIP archive").alias("REASON"),
-            )
-            bad = (
-                sources.where(F.col("ERROR").isNotNull())
-                .select("PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON"))
-                .unionByName(
-                    records.where(F.col("ERROR").isNotNull()).select(
-                        "PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON")
-                    )
+def ingest_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Parse one micro-batch of deliveries (path, modified_at, content) into typed records
+    under the batch's own folder; unreadable files go to the quarantine with the reason."""
+    batch = batch.select("path", "modified_at", "content").persist()
+    try:
+        sources = _sources(batch)
+        records = parse_delimited(sources.where(F.col("ERROR").isNull()))
+        typed_spending_records(records).write.mode("overwrite").parquet(
+            batch_folder(f"{folder}/records", batch_id)
+        )
+        lower = F.lower(F.col("path"))
+        skipped = batch.where(~lower.endswith(".csv") & ~lower.endswith(".zip")).select(
+            F.col("path").alias("PATH"),
+            F.col("modified_at").alias("MODIFIED_AT"),
+            F.lit(None).cast("string").alias("MEMBER"),
+            F.lit("not a CSV file or ZIP archive").alias("REASON"),
+        )
+        bad = (
+            sources.where(F.col("ERROR").isNotNull())
+            .select("PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON"))
+            .unionByName(
+                records.where(F.col("ERROR").isNotNull()).select(
+                    "PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON")
                 )
-                .unionByName(skipped)
             )
-            bad.write.mode("overwrite").parquet(batch_folder(f"{folder}/quarantine", batch_id))
-        finally:
-            batch.unpersist()
+            .unionByName(skipped)
+        )
+        bad.write.mode("overwrite").parquet(batch_folder(f"{folder}/quarantine", batch_id))
+    finally:
+        batch.unpersist()
+
 
-    run_until_idle(deliveries, process, f"{folder}/checkpoint")
+def run_file_ingest(deliveries: DataFrame, folder: str) -> None:
+    """Ingest streamed deliveries (see ``ingest_batch``). The checkpoint records which
+    deliveries were processed, so a restart neither repeats nor skips one."""
+    run_until_idle(deliveries, lambda b, i: ingest_batch(b, i, folder), f"{folder}/checkpoint")
 
 
 def ingested_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,25 +21,24 @@ WINDOW_DDL = (
 )
 
 
+def alert_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """One micro-batch of the alert stream: the samples, the alert rows and the day-named
+    text reports, each written under the batch's own folder (a replay replaces them)."""
+    batch = batch.select(*SAMPLE_COLUMNS).persist()
+    try:
+        batch.write.mode("overwrite").parquet(batch_folder(f"{folder}/store", batch_id))
+        found = alerts(batch)
+        found.write.mode("overwrite").parquet(batch_folder(f"{folder}/alerts", batch_id))
+        found.select(
+            F.date_format("SAMPLE_TS", "yyyyMMdd").alias("DAY"), alert_text().alias("value")
+        ).write.mode("overwrite").partitionBy("DAY").text(batch_folder(f"{folder}/reports", batch_id))
+    finally:
+        batch.unpersist()
+
+
 def run_alert_stream(samples: DataFrame, folder: str) -> None:
-    """Store every streamed sample once and report alerts: each micro-batch writes the
-    samples, the alert rows and the day-named text reports under its own batch folder."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*SAMPLE_COLUMNS).persist()
-        try:
-            batch.write.mode("overwrite").parquet(batch_folder(f"{folder}/store", batch_id))
-            found = alerts(batch)
-            found.write.mode("overwrite").parquet(batch_folder(f"{folder}/alerts", batch_id))
-            found.select(
-                F.date_format("SAMPLE_TS", "yyyyMMdd").alias("DAY"), alert_text().alias("value")
-            ).write.mode("overwrite").partitionBy("DAY").text(
-                batch_folder(f"{folder}/reports", batch_id)
-            )
-        finally:
-            batch.unpersist()
-
-    run_until_idle(samples, process, f"{folder}/checkpoint", name=None)
+    """Store every streamed sample once and report alerts (see ``alert_batch``)."""
+    run_until_idle(samples, lambda b, i: alert_batch(b, i, folder), f"{folder}/checkpoint")
 
 
 def stored_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,53 +54,55 @@ def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/alerts", ALERT_DDL).select(*ALERT_COLUMNS)
 
 
-def run_window_alerts(samples: DataFrame, folder: str) -> None:
-    """Hourly windows per host over the sample stream, exact for rows of any lateness.
+def window_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """One micro-batch of the hourly alert windows.
 
     Window state lives in two month-partitioned tables under ``folder``: the distinct
-    samples seen so far and the window results. Each micro-batch adds its new distinct
-    samples to the store (rows already stored are skipped, so a replayed batch adds
-    nothing), then recomputes only the windows it touched from the stored samples of
-    those months and merges them into the results. The checkpoint records which input
-    has been processed.
+    samples seen so far and the window results. The batch's new distinct samples are
+    added to the store (rows already stored are skipped, so a replayed batch adds
+    nothing); then only the windows the batch touched are recomputed from the stored
+    samples of those months and merged into the results.
     """
+    spark = batch.sparkSession
     store = f"{folder}/samples"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SAMPLE_COLUMNS).withColumn(
-            "MES", F.date_format("SAMPLE_TS", "yyyy-MM")
-        )
-        months = rows.select("MES").distinct()
-        known = read_if_present(batch.sparkSession, store)
-        if known is not None:
-            known = known.join(months, "MES", "left_semi")
-            fresh = new_distinct_rows(known.select(*rows.columns), rows)
-        else:
-            fresh = rows.distinct()
-        fresh.write.mode("append").partitionBy("MES").parquet(store)
-
-        hour = F.date_trunc("hour", F.col("SAMPLE_TS"))
-        touched = rows.select("HOST", "MES", hour.alias("WINDOW_START")).distinct()
-        stored = batch.sparkSession.read.parquet(store).join(months, "MES", "left_semi")
-        windows = (
-            stored.withColumn("WINDOW_START", hour)
-            .join(touched, ["HOST", "MES", "WINDOW_START"], "left_semi")
-            .groupBy("HOST", "MES", "WINDOW_START")
-            .agg(
-                F.count("*").alias("SAMPLES"),
-                F.count_if(sample_breaches()).alias("ALERTS"),
-                F.max("CPU").alias("MAX_CPU"),
-                F.max("RAM").alias("MAX_RAM"),
-                to_gibibytes(F.min("FREE_E")).alias("MIN_FREE_E_GB"),
-            )
-            .withColumn("WINDOW_END", F.col("WINDOW_START") + F.expr("INTERVAL 1 HOUR"))
-        )
-        merge_by_key(
-            windows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["MES"],
-            f"{folder}/staging/{batch_id}",
+    rows = batch.select(*SAMPLE_COLUMNS).withColumn("MES", F.date_format("SAMPLE_TS", "yyyy-MM"))
+    months = [r.MES for r in rows.select("MES").distinct().collect()]
+    if not months:
+        return
+    known = read_if_present(spark, store)
+    if known is not None:
+        known = known.where(F.col("MES").isin(months))
+        fresh = new_distinct_rows(known.select(*rows.columns), rows)
+    else:
+        fresh = rows.distinct()
+    fresh.write.mode("append").partitionBy("MES").parquet(store)
+
+    hour = F.date_trunc("hour", F.col("SAMPLE_TS"))
+    touched = rows.select("HOST", "MES", hour.alias("WINDOW_START")).distinct()
+    stored = spark.read.parquet(store).where(F.col("MES").isin(months))
+    windows = (
+        stored.withColumn("WINDOW_START", hour)
+        .join(touched, ["HOST", "MES", "WINDOW_START"], "left_semi")
+        .groupBy("HOST", "MES", "WINDOW_START")
+        .agg(
+            F.count("*").alias("SAMPLES"),
+            F.count_if(sample_breaches()).alias("ALERTS"),
+            F.max("CPU").alias("MAX_CPU"),
+            F.max("RAM").alias("MAX_RAM"),
+            to_gibibytes(F.min("FREE_E")).alias("MIN_FREE_E_GB"),
         )
+        .withColumn("WINDOW_END", F.col("WINDOW_START") + F.expr("INTERVAL 1 HOUR"))
+    )
+    merge_by_key(
+        windows, f"{folder}/windows", ["HOST", "WINDOW_START"], ["MES"],
+        f"{folder}/staging/{batch_id}",
+    )
 
-    run_until_idle(samples, process, f"{folder}/checkpoint")
+
+def run_window_alerts(samples: DataFrame, folder: str) -> None:
+    """Hourly windows per host over the sample stream, exact for rows of any lateness
+    (see ``window_batch``); the checkpoint records which input has been processed."""
+    run_until_idle(samples, lambda b, i: window_batch(b, i, folder), f"{folder}/checkpoint")
 
 
 def alert_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,14 +32,18 @@ def run_status_stream(log: DataFrame, folder: str, as_of, since: int = 2020) ->
         )
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = status_from_latest(batch, as_of)
-        merge_by_key(
-            rows, f"{folder}/status", ["TRANS_ANNO", "SEC_EJEC"], ["TRANS_ANNO"],
-            f"{folder}/staging/{batch_id}",
-        )
+    run_until_idle(
+        latest, lambda b, i: status_batch(b, i, folder, as_of), f"{folder}/checkpoint",
+        output_mode="update",
+    )
 
-    run_until_idle(latest, process, f"{folder}/checkpoint", output_mode="update")
+
+def status_batch(latest: DataFrame, batch_id: int, folder: str, as_of) -> None:
+    """Merge one micro-batch of updated (year, unit) maxima into the status folder."""
+    merge_by_key(
+        status_from_latest(latest, as_of), f"{folder}/status", ["TRANS_ANNO", "SEC_EJEC"],
+        ["TRANS_ANNO"], f"{folder}/staging/{batch_id}",
+    )
 
 
 def status_table(spark: SparkSession, folder: str) -> DataFrame:
