@@ -112,7 +112,7 @@ def donation_workbook_flag(
         file_name="{key}_revisado.xlsx",
         sheet_name="donaciones",
         columns=[*DONATION_FIELDS, "FLAG"],
-    ).write.parquet(f"{folder}/written")
+    )
     back = grid_records(read_workbook_grids(spark, out), [*DONATION_FIELDS, "FLAG"])
     return back.select(
         F.regexp_extract("path", r"([^/]+)_revisado\.xlsx$", 1).alias("FILE"),

@@ -61,17 +61,14 @@ def transmission_status_report(
     as_of=DEFAULT_AS_OF,
     folder: str | None = None,
 ) -> DataFrame:
-    """The status report, also exported as one workbook (sheet ``estado``, no index column).
-
-    The report has one row per year and unit, so one task writes the workbook.
-    """
+    """The status report, also exported as one workbook (sheet ``estado``, no index column)."""
     folder = folder or run_folder(spark, "transmission_status_report")
     transmission_status(read_table(spark, source_dir, "transmission_log"), as_of).write.parquet(
         f"{folder}/rows"
     )
     report = spark.read.parquet(f"{folder}/rows")
     exported = write_workbooks(
-        report.withColumn("__report", F.lit("estado_transmisiones")).repartition(1),
+        report.withColumn("__report", F.lit("estado_transmisiones")),
         folder,
         key="__report",
         sheet_name="estado",

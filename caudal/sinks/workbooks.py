@@ -1,8 +1,8 @@
 """Writing spreadsheet workbooks (Office Open XML, ``.xlsx``) from executors.
 
-Rows are streamed into the workbook as they arrive, so a task holds one batch at a time
-rather than a whole group. Rows of one workbook must arrive together: callers cluster
-the data by the workbook key and sort within partitions.
+One workbook per key value. Sheets are generated in parallel, one task per (workbook,
+sheet), so a key holding a large share of the rows spreads over many tasks; each
+workbook's container is then written around its compressed sheets.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import re
-import zipfile
+import uuid
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.sax.saxutils import escape
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from caudal.sinks.files import atomic_output, join_path
+from caudal.operators.numbering import number_within_groups
+from caudal.sinks.files import atomic_output, filesystem, join_path, remove_tree
+from caudal.sinks.ziparts import DeflateSink, Member, deflated, write_zip
 
 MAX_SHEET_ROWS = 1_048_576  # rows per worksheet, header row included
 
@@ -97,56 +99,10 @@ _STYLES = (
 )
 
 
-class WorkbookWriter:
-    """Streams rows into one workbook; starts a new sheet when one is full."""
-
-    def __init__(self, path: str, columns: Sequence[str], sheet_name: str = "Sheet1",
-                 max_rows: int = MAX_SHEET_ROWS):
-        self.path = path
-        self.columns = list(columns)
-        self.sheet_name = sheet_name
-        self.max_body = max_rows - 1
-        self._stream = atomic_output(path)
-        self._zip = zipfile.ZipFile(self._stream, "w", zipfile.ZIP_DEFLATED)
-        self._sheet = None
-        self._sheets: list[str] = []
-        self._in_sheet = 0
-        self.rows = 0
-
-    def _open_sheet(self) -> None:
-        self._close_sheet()
-        n = len(self._sheets) + 1
-        self._sheets.append(self.sheet_name if n == 1 else f"{self.sheet_name}_{n}")
-        self._sheet = self._zip.open(f"xl/worksheets/sheet{n}.xml", "w", force_zip64=True)
-        self._sheet.write(
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            f'<worksheet xmlns="{_MAIN_NS}"><sheetData>'.encode()
-        )
-        self._sheet.write(_row_xml(1, self.columns).encode())
-        self._in_sheet = 0
-
-    def _close_sheet(self) -> None:
-        if self._sheet is not None:
-            self._sheet.write(b"</sheetData></worksheet>")
-            self._sheet.close()
-            self._sheet = None
-
-    def write_rows(self, rows) -> None:
-        for values in rows:
-            if self._sheet is None or self._in_sheet >= self.max_body:
-                self._open_sheet()
-            self._in_sheet += 1
-            self.rows += 1
-            self._sheet.write(_row_xml(self._in_sheet + 1, values).encode())
-
-    def close(self) -> int:
-        """Finish the workbook; returns the number of sheets."""
-        if self._sheet is None and not self._sheets:
-            self._open_sheet()
-        self._close_sheet()
-        n = len(self._sheets)
-        z = self._zip
-        z.writestr(
+def _static_parts(sheet_names: Sequence[str]) -> list[tuple[str, str]]:
+    n = len(sheet_names)
+    return [
+        (
             "[Content_Types].xml",
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
             '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -159,24 +115,24 @@ class WorkbookWriter:
                 for i in range(1, n + 1)
             )
             + "</Types>",
-        )
-        z.writestr(
+        ),
+        (
             "_rels/.rels",
             f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{_PKG_REL_NS}">'
             f'<Relationship Id="rId1" Type="{_REL_NS}/officeDocument" Target="xl/workbook.xml"/>'
             "</Relationships>",
-        )
-        z.writestr(
+        ),
+        (
             "xl/workbook.xml",
             f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
             f'<workbook xmlns="{_MAIN_NS}" xmlns:r="{_REL_NS}"><sheets>'
             + "".join(
                 f'<sheet name="{escape(name)}" sheetId="{i}" r:id="rId{i}"/>'
-                for i, name in enumerate(self._sheets, 1)
+                for i, name in enumerate(sheet_names, 1)
             )
             + "</sheets></workbook>",
-        )
-        z.writestr(
+        ),
+        (
             "xl/_rels/workbook.xml.rels",
             f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{_PKG_REL_NS}">'
             + "".join(
@@ -185,11 +141,27 @@ class WorkbookWriter:
             )
             + f'<Relationship Id="rId{n + 1}" Type="{_REL_NS}/styles" Target="styles.xml"/>'
             "</Relationships>",
-        )
-        z.writestr("xl/styles.xml", _STYLES)
-        z.close()
-        self._stream.close()
-        return n
+        ),
+        ("xl/styles.xml", _STYLES),
+    ]
+
+
+_SHEET_HEAD = (
+    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    f'<worksheet xmlns="{_MAIN_NS}"><sheetData>'
+).encode()
+_SHEET_TAIL = b"</sheetData></worksheet>"
+
+
+def _key_runs(keys: list) -> Iterator[tuple[int, int]]:
+    """(start, end) of each run of equal consecutive values."""
+    start = 0
+    while start < len(keys):
+        end = start
+        while end < len(keys) and keys[end] == keys[start]:
+            end += 1
+        yield start, end
+        start = end
 
 
 def write_workbooks(
@@ -201,72 +173,130 @@ def write_workbooks(
     max_rows: int = MAX_SHEET_ROWS,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One workbook per value of ``key`` in ``folder``, written in parallel by executors.
-
-    The first sheet is ``sheet_name``; its first row holds the names of ``columns``
-    (default: all of ``df``'s columns) and there is no index column. A workbook
-    continues on further sheets once one is full. Timestamps are shown as dd/mm/yy and
-    stored in full (to the millisecond).
-
-    Returns, lazily, one row per workbook: (key, ROW_COUNT, SHEETS, PATH). Rows are
-    clustered by key and sorted within partitions, so each workbook is streamed by one
-    task holding one Arrow batch at a time.
+    """Write one workbook per value of ``key`` into ``folder`` and return one row per
+    workbook: (key, ROW_COUNT, SHEETS, PATH).
+
+    The first sheet is ``sheet_name``; each sheet's first row holds the names of
+    ``columns`` (default: all of ``df``'s columns) and there is no index column. A workbook
+    continues on further sheets (``<sheet_name>_2``, ...) once one holds ``max_rows`` rows.
+    Timestamps are shown as dd/mm/yy and stored to the millisecond.
+
+    Rows are numbered within their workbook without gathering it (``number_within_groups``,
+    which depends only on row contents). Sheets are then generated in
+    parallel, one task per (workbook, sheet), as compressed parts; a second step writes each
+    workbook's container around its parts, copying their bytes. Files appear atomically;
+    the parts are removed once every workbook is written.
     """
+    spark = df.sparkSession
     columns = list(columns) if columns is not None else df.columns
-    key_type = df.schema[key].dataType.simpleString()
-    clustered = df.withColumn("__key", F.col(key)).repartition("__key").sortWithinPartitions(
-        "__key"
+    key_field = df.schema[key]
+    body_rows = max_rows - 1
+    run = uuid.uuid4().hex[:12]
+    parts_folder = join_path(folder, f"_parts-{run}")
+    numbered = number_within_groups(df.withColumn("__key", F.col(key)), ["__key"], "__row")
+    numbered = numbered.withColumn(
+        "__sheet", (F.floor((F.col("__row") - 1) / body_rows) + 1).cast("int")
     )
-
-    out_schema = f"{key} {key_type}, ROW_COUNT bigint, SHEETS int, PATH string"
-    arrow_schema = pa.schema(
-        [
-            (key, to_arrow_type(df.schema[key].dataType)),
-            ("ROW_COUNT", pa.int64()),
-            ("SHEETS", pa.int32()),
-            ("PATH", pa.string()),
-        ]
+    key_arrow = to_arrow_type(key_field.dataType)
+    part_schema = pa.schema(
+        [("__key", key_arrow), ("__sheet", pa.int32()), ("part", pa.string()), ("crc", pa.int64()),
+         ("csize", pa.int64()), ("usize", pa.int64()), ("rows", pa.int64())]
+    )
+    part_ddl = (
+        f"__key {key_field.dataType.simpleString()}, __sheet int, part string, crc bigint, "
+        "csize bigint, usize bigint, rows bigint"
     )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = {"key": None, "writer": None}
+    def sheet_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = {"id": None, "out": None, "sink": None, "rows": 0, "path": None}
         done = []
 
         def finish():
-            writer = state["writer"]
-            if writer is not None:
-                sheets = writer.close()
-                done.append((state["key"], writer.rows, sheets, writer.path))
-                state["writer"] = None
-
-        def emit():
-            out = pa.RecordBatch.from_pylist(
-                [dict(zip(arrow_schema.names, d)) for d in done], schema=arrow_schema
-            )
-            done.clear()
-            return out
+            if state["sink"] is not None:
+                state["sink"].write(_SHEET_TAIL)
+                state["sink"].finish()
+                state["out"].close()
+                k, n = state["id"]
+                sink = state["sink"]
+                done.append((k, n, state["path"], sink.crc, sink.compressed, sink.size, state["rows"]))
+                state["sink"] = None
 
         for batch in batches:
             keys = batch.column("__key").to_pylist()
+            sheets = batch.column("__sheet").to_pylist()
+            numbers = batch.column("__row").to_pylist()
             rows = list(zip(*[batch.column(c).to_pylist() for c in columns]))
-            start = 0
-            while start < len(keys):
-                k = keys[start]
-                end = start
-                while end < len(keys) and keys[end] == k:
-                    end += 1
-                if state["writer"] is None or k != state["key"]:
+            ids = list(zip(keys, sheets))
+            for start, end in _key_runs(ids):
+                if state["sink"] is None or ids[start] != state["id"]:
                     finish()
-                    state["key"] = k
-                    state["writer"] = WorkbookWriter(
-                        join_path(folder, file_name.format(key=k)), columns, sheet_name, max_rows
-                    )
-                state["writer"].write_rows(rows[start:end])
-                start = end
+                    state["id"] = ids[start]
+                    state["path"] = join_path(parts_folder, f"{uuid.uuid4().hex}.part")
+                    state["out"] = atomic_output(state["path"])
+                    state["sink"] = DeflateSink(state["out"])
+                    state["sink"].write(_SHEET_HEAD + _row_xml(1, columns).encode())
+                    state["rows"] = 0
+                chunk = "".join(
+                    _row_xml((numbers[i] - 1) % body_rows + 2, rows[i]) for i in range(start, end)
+                )
+                state["sink"].write(chunk.encode())
+                state["rows"] += end - start
             if done:
-                yield emit()
+                yield pa.RecordBatch.from_pylist(
+                    [dict(zip(part_schema.names, d)) for d in done], schema=part_schema
+                )
+                done.clear()
         finish()
         if done:
-            yield emit()
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(part_schema.names, d)) for d in done], schema=part_schema
+            )
 
-    return clustered.mapInArrow(write, out_schema)
+    parts = (
+        numbered.repartition("__key", "__sheet")
+        .sortWithinPartitions("__key", "__sheet", "__row")
+        .mapInArrow(sheet_parts, part_ddl)
+    )
+    out_schema = pa.schema(
+        [(key, key_arrow), ("ROW_COUNT", pa.int64()), ("SHEETS", pa.int32()), ("PATH", pa.string())]
+    )
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for b in batches for r in b.to_pylist()]
+        rows.sort(key=lambda r: (r["__key"], r["__sheet"]))
+        written = []
+        for start, end in _key_runs([r["__key"] for r in rows]):
+            k = rows[start]["__key"]
+            sheets = rows[start:end]
+            names = [sheet_name if i == 1 else f"{sheet_name}_{i}" for i in range(1, len(sheets) + 1)]
+            members = [deflated(n, t.encode()) for n, t in _static_parts(names)]
+            for i, p in enumerate(sheets, 1):
+                members.append(
+                    Member(f"xl/worksheets/sheet{i}.xml", p["crc"], p["csize"], p["usize"],
+                           lambda path=p["part"]: _read_chunks(path))
+                )
+            path = join_path(folder, file_name.format(key=k))
+            with atomic_output(path) as out:
+                write_zip(out, members)
+            written.append({key: k, "ROW_COUNT": sum(p["rows"] for p in sheets),
+                            "SHEETS": len(sheets), "PATH": path})
+        if written:
+            yield pa.RecordBatch.from_pylist(written, schema=out_schema)
+
+    summary = parts.repartition("__key").mapInArrow(
+        assemble, f"{key} {key_field.dataType.simpleString()}, ROW_COUNT bigint, SHEETS int, PATH string"
+    )
+    summary_folder = join_path(folder, f"_summary-{run}")
+    summary.write.parquet(summary_folder)
+    remove_tree(parts_folder)
+    return spark.read.parquet(summary_folder)
+
+
+def _read_chunks(path: str, size: int = 1 << 20) -> Iterator[bytes]:
+    fs_, inner = filesystem(path)
+    with fs_.open_input_stream(inner) as f:
+        while True:
+            data = f.read(size)
+            if not data:
+                break
+            yield data

@@ -94,3 +94,20 @@ def test_median_of_even_count_is_lower_middle(spark):
     df = spark.createDataFrame([(1, float(v)) for v in (4, 1, 3, 2)], "g int, v double")
     (r,) = exact_quantile(df, ["g"], "v", 0.5, F.ceil(F.col("N") / 2)).collect()
     assert r.VALUE == 2.0 and np.median([1, 2, 3, 4]) == 2.5
+
+
+def test_numbering_is_a_bijection_under_any_partitioning(spark):
+    from caudal.operators.numbering import number_within_groups
+
+    rng = random.Random(11)
+    # made-up rows with repeats and NULLs; one group holds most of them
+    rows = [(rng.choice([1, 1, 1, 2, None]), rng.choice([None, "x", "y"]), rng.randint(0, 5)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g int, s string, v int")
+    for parts in (1, 7):
+        numbered = number_within_groups(df.repartition(parts), ["g"], "n", buckets=16).collect()
+        assert len(numbered) == len(rows)
+        by_group = {}
+        for r in numbered:
+            by_group.setdefault(r.g, []).append(r.n)
+        for g, ns in by_group.items():
+            assert sorted(ns) == list(range(1, sum(1 for x in rows if x[0] == g) + 1))

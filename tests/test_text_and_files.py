@@ -146,3 +146,26 @@ def test_handwritten_workbook_with_shared_strings_and_dates():
         ("/x.xlsx", 0, "Hoja1", 0, ["FECHA", "NOMBRE"]),
         ("/x.xlsx", 0, "Hoja1", 2, ["2024-01-19 00:00:00.000", None, "José"]),
     ]
+
+
+def test_zip_container_with_zip64_records(monkeypatch):
+    from caudal.sinks import ziparts
+
+    monkeypatch.setattr(ziparts, "_LIMIT", 10)
+    out = io.BytesIO()
+    members = [ziparts.deflated("a.txt", b"hello world, longer than ten"), ziparts.deflated("b/c.xml", b"<x/>")]
+    ziparts.write_zip(out, members)
+    with zipfile.ZipFile(io.BytesIO(out.getvalue())) as z:
+        assert z.testzip() is None
+        assert z.read("a.txt") == b"hello world, longer than ten" and z.read("b/c.xml") == b"<x/>"
+
+
+def test_one_key_spread_over_many_sheets(spark, scratch):
+    rows = [(1, i) for i in range(23)] + [(2, 0)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(5)
+    summary = write_workbooks(df, scratch, key="k", max_rows=4).collect()
+    assert sorted((r.k, r.ROW_COUNT, r.SHEETS) for r in summary) == [(1, 23, 8), (2, 1, 1)]
+    grids = [r for r in read_workbook_grids(spark, scratch).collect() if r.path.endswith("1.xlsx")]
+    body = sorted(int(r.cells[1]) for r in grids if r.row_index > 0)
+    assert body == list(range(23))
+    assert max(r.row_index for r in grids) == 3
