@@ -13,7 +13,6 @@ from pyspark.sql.types import (
     ByteType,
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,

@@ -38,6 +38,31 @@ def _sources(deliveries: DataFrame) -> DataFrame:
     return plain.unionByName(members)
 
 
+def delivery_stream(
+    spark: SparkSession, landing: str, archive: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Deliveries landing as files below ``landing`` (any depth), as a stream of
+    (path, modified_at, content) for ``run_file_ingest``.
+
+    With ``archive``, Spark moves each file there once its micro-batch is committed, so the
+    landing folder only holds what is still to be processed. A file rewritten at the same
+    path is not read again by the file source, so each delivery should land under a path
+    of its own (for example a dated folder).
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    return reader.load(landing).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
+    )
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Parse one micro-batch of deliveries (path, modified_at, content) into typed records
     under the batch's own folder; unreadable files go to the quarantine with the reason."""

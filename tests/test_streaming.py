@@ -138,3 +138,20 @@ def test_file_ingest_parses_each_delivery_and_quarantines_bad_ones(spark, scratc
     ]
     bad = {r.PATH for r in file_stream.quarantined_files(spark, out).collect()}
     assert bad == {"/in/c.zip", "/in/d.rar"}
+
+
+def test_landed_files_are_ingested_once_and_moved_aside(spark, scratch):
+    landing, archive, out = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/out"
+    # made-up delivered files in dated folders
+    os.makedirs(f"{landing}/d1")
+    with open(f"{landing}/d1/a.csv", "wb") as f:
+        f.write(b"ANO_EJE|SEC_EJEC\n2024|5\n2023|6\n")
+    file_stream.run_file_ingest(file_stream.delivery_stream(spark, landing, archive, 1), out)
+    os.makedirs(f"{landing}/d2")
+    with open(f"{landing}/d2/a.csv", "wb") as f:
+        f.write(b"ANO_EJE;SEC_EJEC\n2022;7\n")
+    file_stream.run_file_ingest(file_stream.delivery_stream(spark, landing, archive, 1), out)
+    file_stream.run_file_ingest(file_stream.delivery_stream(spark, landing, archive, 1), out)
+    got = sorted((r.ANO_EJE, r.SEC_EJEC) for r in file_stream.ingested_records(spark, out).collect())
+    assert got == [(2022, 7), (2023, 6), (2024, 5)]
+    assert not os.path.exists(f"{landing}/d1/a.csv")

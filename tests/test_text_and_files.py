@@ -7,7 +7,6 @@ import zipfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from caudal.functions.text import (
     map_text_columns,
