@@ -146,3 +146,26 @@ def test_type_profile_rules(spark):
     empty = _types(spark, [], "x int, s string")
     assert empty["x"][0] == "INT" and empty["s"][0] == "VARCHAR(1)"
     assert _types(spark, [], "x int, s string", nullable=True)["s"][0] == "STRING"
+
+
+def test_report_labels_are_weekdays_for_any_day(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(st.dates(dt.date(1990, 1, 1), dt.date(2090, 12, 31)), min_size=1, max_size=30))
+    def check(days):
+        df = spark.createDataFrame([(d,) for d in days], "day date")
+        shifted = [
+            F.date_sub(F.col("day"), F.element_at(F.array(*[F.lit(o) for o in offs]), F.weekday("day") + 1))
+            for offs in ((3, 1, 1, 1, 1, 1, 2), (4, 4, 2, 2, 2, 2, 3), (5, 5, 5, 3, 3, 3, 4))
+        ]
+        p1, p2, p3 = previous_weekday_labels(F.col("day"))
+        for r in df.select("day", report_date(F.col("day")).alias("rd"), *shifted, p1, p2, p3).collect():
+            assert r.rd.weekday() not in (0, 6)
+            previous = [r[2], r[3], r[4]]
+            assert all(d.weekday() < 5 for d in previous)
+            assert previous[0] > previous[1] > previous[2] and previous[0] < r.day
+            assert [r[5], r[6], r[7]] == [d.strftime("%b-%d") for d in previous]
+
+    check()
