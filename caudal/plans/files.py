@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caudal.functions.dates import as_date
 from caudal.operators.latest import rows_at_latest
 from caudal.sinks.files import write_binary_files
+from caudal.sinks.partitions import read_if_present
 from caudal.sources.archives import expand_archives
 from caudal.sources.delimited import field, parse_delimited, trimmed_number
 from caudal.sources.listings import files_as_last_seen, listing_changes, relative_to, under
@@ -138,12 +139,9 @@ def load_archive_records(
     """
     spark = drops.sparkSession
     candidates = drops.select("path", "modified_at", "content")
-    try:
-        done = spark.read.parquet(ledger_folder)
+    done = read_if_present(spark, ledger_folder)
+    if done is not None:
         candidates = candidates.join(done, ["path", "modified_at"], "left_anti")
-    except Exception as e:  # no ledger yet: nothing has been processed
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
     members = expand_archives(candidates)
     staged = f"{ledger_folder}_staging/{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
     members.write.parquet(staged)

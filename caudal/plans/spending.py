@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from caudal.operators.joins import broadcast_if_small
 from caudal.operators.latest import SPENDING_RECORD_KEY, current_spending_records
-from caudal.sinks.partitions import write_partitions
+from caudal.sinks.partitions import read_if_present, write_partitions
 from caudal.storage import read_table, run_folder
 
 SPENDING_COLUMNS = [
@@ -253,12 +253,11 @@ def merge_current_records(spark: SparkSession, target_folder: str, batch: DataFr
     """
     batch = batch.select(*SPENDING_COLUMNS)
     months = batch.select("ANO_EJE", "MES_EJE").distinct()
-    try:
-        existing = spark.read.parquet(target_folder).select(*SPENDING_COLUMNS)
+    existing = read_if_present(spark, target_folder)
+    if existing is not None:
+        existing = existing.select(*SPENDING_COLUMNS)
         combined = existing.join(months, ["ANO_EJE", "MES_EJE"], "left_semi").unionByName(batch)
-    except Exception as e:  # first merge: no target yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    else:
         combined = batch
     current_spending_records(combined).write.parquet(staging)
     write_partitions(spark.read.parquet(staging), target_folder, ["ANO_EJE", "MES_EJE"])
@@ -318,16 +317,12 @@ def spending_feed_load(
     if version is None:
         raise RuntimeError(f"the feed file {year}.zip has not arrived")
     ledger = f"{folder}/processed"
+    processed = read_if_present(spark, ledger)
     seen = 0
-    try:
-        seen = (
-            spark.read.parquet(ledger)
-            .where((F.col("path") == version[0]) & (F.col("modified_at") == F.lit(version[1])))
-            .count()
-        )
-    except Exception as e:  # no ledger yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
+    if processed is not None:
+        seen = processed.where(
+            (F.col("path") == version[0]) & (F.col("modified_at") == F.lit(version[1]))
+        ).count()
     if not seen or not spark.catalog.tableExists(table):
         rows = spending.where(F.col("ANO_EJE") == year)
         types = {
