@@ -35,6 +35,15 @@ def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
+def _string_item(el) -> str:
+    """Text of a shared or inline string: its own ``t`` or its rich-text runs' ``t``
+    elements (phonetic runs are not part of the value)."""
+    own = el.find(_NS + "t")
+    if own is not None:
+        return _unescape(own.text or "")
+    return _unescape("".join(t.text or "" for r in el.findall(_NS + "r") for t in r.findall(_NS + "t")))
+
+
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -63,7 +72,7 @@ class _Workbook:
             with self.zip.open("xl/sharedStrings.xml") as f:
                 for _, el in iterparse(f):
                     if el.tag == _NS + "si":
-                        self.shared.append(_unescape("".join(t.text or "" for t in el.iter(_NS + "t"))))
+                        self.shared.append(_string_item(el))
                         el.clear()
         self.date_styles: set[int] = set()
         if "xl/styles.xml" in names:
@@ -95,7 +104,7 @@ class _Workbook:
         t = c.get("t")
         if t == "inlineStr":
             is_ = c.find(_NS + "is")
-            return None if is_ is None else _unescape("".join(x.text or "" for x in is_.iter(_NS + "t")))
+            return None if is_ is None else _string_item(is_)
         v = c.find(_NS + "v")
         if v is None or v.text is None:
             return None

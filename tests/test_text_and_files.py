@@ -133,7 +133,7 @@ def test_handwritten_workbook_with_shared_strings_and_dates():
                    f'<Relationship Id="rId1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/>'
                    '</Relationships>')
         z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>FECHA</t></si><si><t>NOMBRE</t></si>'
-                   '<si><r><t>Jos</t></r><r><t>é</t></r></si></sst>')
+                   '<si><r><t>Jos</t></r><r><t>é</t></r><rPh><t>ホセ</t></rPh></si></sst>')
         z.writestr("xl/styles.xml", f'<styleSheet xmlns="{ns}"><cellXfs count="2"><xf numFmtId="0"/>'
                    '<xf numFmtId="14"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>'
