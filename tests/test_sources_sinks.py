@@ -86,3 +86,23 @@ def test_status_report_workbook_holds_the_report(spark, scratch):
         F.col("TRANS_ANNO").cast("int"), F.col("SEC_EJEC").cast("bigint"), *STATUS_COLUMNS[2:]
     )
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+
+
+def test_append_creates_once_keeps_repeats_and_rejects_wider_text(spark, scratch):
+    from caudal.sinks.tables import append_table, declared_columns
+
+    batch = spark.createDataFrame([(1, "año"), (2, None)], "ID bigint, NM string")
+    append_table(batch, "t_append", scratch, {"NM": "VARCHAR(3)"})
+    append_table(batch, "t_append", scratch, {"NM": "VARCHAR(50)"})
+    assert declared_columns(spark, "t_append") == [("ID", "BIGINT"), ("NM", "VARCHAR(3)")]
+    assert sorted(map(tuple, spark.table("t_append").collect()), key=str) == sorted(
+        [(1, "año"), (2, None)] * 2, key=str
+    )
+    wider = spark.createDataFrame([(3, "abcd")], "ID bigint, NM string")
+    try:
+        append_table(wider, "t_append", scratch)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a value wider than its column was appended")
+    assert spark.table("t_append").count() == 4
