@@ -75,7 +75,11 @@ def listing_changes(manifest: DataFrame) -> DataFrame:
 def scan_tree(spark, root: str, glob: str | None = None):
     """Every regular file below ``root`` at any depth (a local folder or any Hadoop file
     system URI): path, path relative to ``root``, modification time and length. File
-    contents are not read unless selected from ``read_tree``."""
+    contents are not read unless selected from ``read_tree``.
+
+    Spark's file listing leaves out empty files and names starting with ``_`` or ``.``;
+    where those matter, use a listing table and ``files_as_last_seen``.
+    """
     return read_tree(spark, root, glob).drop("content")
 
 

@@ -22,6 +22,7 @@ def test_tree_scan_keeps_relative_paths(spark, scratch):
     _write(f"{root}/2024/02/a.csv", b"yy")
     _write(f"{root}/b.zip", b"zzz")
     _write(f"{scratch}/DiariaOld/c.csv", b"q")
+    _write(f"{root}/empty.csv", b"")  # skipped by Spark's file listing
     got = {r.relative_path: r.length for r in scan_tree(spark, root).collect()}
     assert got == {"2024/01/a.csv": 1, "2024/02/a.csv": 2, "b.zip": 3}
     csvs = {r.relative_path for r in read_tree(spark, root, "*.csv").collect()}
