@@ -122,13 +122,18 @@ def profile_types(df: DataFrame, table_name: str, nullable_rule: bool = False) -
     return stats.select(F.inline(F.array(*entries)))
 
 
-def create_table_statement(df: DataFrame, table: str) -> str:
-    """``CREATE TABLE`` text fitted to ``df``'s data: every column once, in order, quoted
-    with double quotes and typed by ``profile_types``. The profile (one row per column)
-    is the only thing collected."""
-    rows = profile_types(df, table).select("COLUMN_NAME", "SQL_TYPE").collect()
+def profiled_columns(df: DataFrame) -> list[tuple[str, str]]:
+    """(name, SQL type) of every column of ``df`` in order, typed by ``profile_types``. The
+    profile (one row per column) is the only thing collected."""
+    rows = profile_types(df, "").select("COLUMN_NAME", "SQL_TYPE").collect()
     types = {r.COLUMN_NAME: r.SQL_TYPE for r in rows}
-    cols = ", ".join('"' + c.replace('"', '""') + '" ' + types[c] for c in df.columns)
+    return [(c, types[c]) for c in df.columns]
+
+
+def create_table_statement(table: str, columns: list[tuple[str, str]]) -> str:
+    """Standard ``CREATE TABLE`` text: every column once, in order, quoted with double
+    quotes, with its type."""
+    cols = ", ".join('"' + c.replace('"', '""') + '" ' + t for c, t in columns)
     return f"CREATE TABLE {table} ({cols})"
 
 

@@ -13,11 +13,12 @@ from caudal.operators.profiling import (
     column_statistics,
     create_table_statement,
     profile_types,
+    profiled_columns,
     repeated_rows,
     text_defects,
     width_check,
 )
-from caudal.sinks.tables import replace_table
+from caudal.sinks.tables import create_table, replace_table
 from caudal.storage import read_table, run_folder
 
 PROFILED_TABLES = (
@@ -56,26 +57,15 @@ def create_table_from_profile(
     spark: SparkSession, source_dir: str, table: str = "gasto_diario", folder: str | None = None
 ) -> DataFrame:
     """Produce the CREATE TABLE statement fitted to the spending feed and create the empty
-    table from it (a Parquet table below the run folder)."""
+    table with those columns and types (a Parquet table below the run folder)."""
     folder = folder or run_folder(spark, "create_table_from_profile")
-    ddl = create_table_statement(read_table(spark, source_dir, "daily_spending"), table)
-    run_ddl(spark, ddl, f"{folder}/{table}")
+    columns = profiled_columns(read_table(spark, source_dir, "daily_spending"))
+    ddl = create_table_statement(table, columns)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_table(spark, table, columns, f"{folder}/{table}")
     return spark.createDataFrame([(table, ddl)], "TABLE_NAME string, DDL string")
 
 
-def run_ddl(spark: SparkSession, ddl: str, location: str) -> None:
-    """Run a standard ``CREATE TABLE name ("col" TYPE, ...)`` statement as a Parquet table
-    at ``location``, replacing a table of the same name."""
-    name = ddl[len("CREATE TABLE ") : ddl.index(" (")]
-    previous = spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers", "false")
-    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-    try:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"{ddl} USING parquet LOCATION '{location}'")
-    finally:
-        spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", previous)
-
-
 def append_width_check(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
     """Text columns of the spending feed whose ``year`` rows would not fit the widths of a
     target created from the earlier years."""

@@ -151,6 +151,10 @@ def test_create_table_statement_matches_profile(spark):
     cols = ", ".join(f'"{r.COLUMN_NAME}" {r.SQL_TYPE}' for r in sorted(prof, key=lambda r: r.POSITION))
     assert row.DDL == f"CREATE TABLE gasto_diario ({cols})"
     assert spark.table("gasto_diario").count() == 0
+    from caudal.sinks.tables import declared_columns
+
+    created = declared_columns(spark, "gasto_diario")
+    assert created == [(r.COLUMN_NAME, r.SQL_TYPE) for r in sorted(prof, key=lambda r: r.POSITION)]
 
 
 def _parse(text):
