@@ -168,3 +168,21 @@ def test_one_key_spread_over_many_sheets(spark, scratch):
     body = sorted(int(r.cells[1]) for r in grids if r.row_index > 0)
     assert body == list(range(23))
     assert max(r.row_index for r in grids) == 3
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list('ab ,"\nN\r')), max_size=40))
+def test_both_tokenizers_agree(text):
+    from caudal.sources.delimited import MalformedText, _parse_with_csv, _parse_with_tokens
+
+    text = text.replace("\r", "\r\n")  # records end at LF or CRLF only
+    if '"NA"' in text:
+        return
+
+    def run(parse):
+        try:
+            return list(parse(text, ","))
+        except MalformedText:
+            return "malformed"
+
+    assert run(_parse_with_csv) == run(_parse_with_tokens)
