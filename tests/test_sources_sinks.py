@@ -102,8 +102,8 @@ def test_append_creates_once_keeps_repeats_and_rejects_wider_text(spark, scratch
     wider = spark.createDataFrame([(3, "abcd")], "ID bigint, NM string")
     try:
         append_table(wider, "t_append", scratch)
-    except ValueError:
-        pass
+    except Exception as e:  # Spark's write-side width check
+        assert "EXCEED_LIMIT_LENGTH" in str(e) or "length limitation" in str(e)
     else:
         raise AssertionError("a value wider than its column was appended")
     assert spark.table("t_append").count() == 4
