@@ -329,7 +329,7 @@ def spending_feed_load(
             r.COLUMN_NAME: r.SQL_TYPE
             for r in profile_types(rows, table).select("COLUMN_NAME", "SQL_TYPE").collect()
         }
-        replace_table(rows, table, f"{folder}/table", types)
+        replace_table(rows, table, f"{folder}/table", types, check_widths=False)
         spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
         spark.createDataFrame([version], "path string, modified_at timestamp_ntz").write.mode(
             "append"
