@@ -31,7 +31,9 @@ def alert_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
         found.write.mode("overwrite").parquet(batch_folder(f"{folder}/alerts", batch_id))
         found.select(
             F.date_format("SAMPLE_TS", "yyyyMMdd").alias("DAY"), alert_text().alias("value")
-        ).write.mode("overwrite").partitionBy("DAY").text(batch_folder(f"{folder}/reports", batch_id))
+        ).repartition("DAY").write.mode("overwrite").partitionBy("DAY").text(
+            batch_folder(f"{folder}/reports", batch_id)
+        )
     finally:
         batch.unpersist()
 
