@@ -295,3 +295,60 @@ def test_statement_splitter():
 
 def test_normalization_agrees_with_decomposition():
     assert unicodedata.normalize("NFD", "Ñ")[0] == "N"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_operator_file_parse_accounts_for_every_record(spark, folder):
+    good, bad_files = defaultdict(int), set()
+    for r in _table(folder, "file_drops"):
+        p = r["path"].lower()
+        sources = []
+        if p.endswith(".csv"):
+            sources = [(None, r["content"])]
+        elif p.endswith(".zip") or p.endswith(".rar"):
+            try:
+                with zipfile.ZipFile(io.BytesIO(r["content"])) as z:
+                    sources = [(i.filename, z.read(i)) for i in z.infolist() if not i.is_dir()]
+            except Exception:
+                bad_files.add((r["path"], r["modified_at"]))
+        for member, data in sources:
+            recs = _parse(data.decode("utf-8")) if data else []
+            if recs:
+                good[(r["path"], r["modified_at"], member)] += sum(len(x) == len(recs[0]) for x in recs[1:])
+    got = files.operator_files_parse(spark, os.path.join(DATA, folder)).collect()
+    parsed = {(r.PATH, r.MODIFIED_AT, r.MEMBER): r.RECORDS for r in got if r.RECORDS}
+    assert parsed == {k: v for k, v in good.items() if v}
+    failed = {(r.PATH, r.MODIFIED_AT) for r in got if r.MEMBER is None and r.FIRST_ERROR and not r.RECORDS}
+    assert bad_files <= failed
+
+
+def test_donation_flags_follow_the_rule(spark):
+    source = os.path.join(DATA, "sf0.01")
+    typed = {(os.path.basename(r.PATH)[: -len(".xlsx")], r.ROW_INDEX): r
+             for r in donations.donation_sheet_load(spark, source).collect()}
+    flagged = donations.donation_workbook_flag(spark, source).collect()
+    assert len(flagged) == len(typed)
+    by_values = defaultdict(list)
+    for r in typed.values():
+        incomplete = None in (r.FECHA, r.ENTIDAD, r.CANTIDAD, r.VALOR_SOLES)
+        flag = "REVISAR" if incomplete or r.VALOR_SOLES >= 10_000 else "OK"
+        by_values[(os.path.basename(r.PATH)[: -len(".xlsx")], r.FECHA, r.ENTIDAD, r.CANTIDAD, r.VALOR_SOLES)].append(flag)
+    for r in flagged:
+        assert r.FLAG in by_values[(r.FILE, r.FECHA, r.ENTIDAD, r.CANTIDAD, r.VALOR_SOLES)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_nullable_type_profile_against_python(spark, folder):
+    got = {(r.TABLE_NAME, r.COLUMN_NAME): r
+           for r in quality.profile_column_types_nullable(spark, os.path.join(DATA, folder)).collect()}
+    for table in quality.PROFILED_TABLES:
+        t = pq.read_table(os.path.join(DATA, folder, f"{table}.parquet"))
+        for field in t.schema:
+            values = t.column(field.name).to_pylist()
+            r = got[(table, field.name)]
+            all_null = bool(values) and all(v is None for v in values)
+            assert r.ALL_NULL == all_null and r.NULLS == sum(v is None for v in values)
+            if all_null:
+                assert r.SQL_TYPE == "VARCHAR(1)"
+            elif "timestamp" in str(field.type):
+                assert r.SQL_TYPE == "TIMESTAMP_NTZ"
