@@ -2,8 +2,9 @@
 
 "Latest version per key" is written as a partial aggregate of the maximum followed by an
 equi-join back to the rows, never as a window over the key: the aggregate combines map
-side, and a key holding a large share of the rows is split by adaptive skew-join handling
-instead of landing whole in one task.
+side, and the equality on the ordering column becomes a join key, so a key holding a
+large share of the rows is spread by its values; rows tied on one value are split by
+adaptive skew-join handling instead of landing whole in one task.
 """
 
 from __future__ import annotations
