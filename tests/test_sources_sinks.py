@@ -107,3 +107,31 @@ def test_append_creates_once_keeps_repeats_and_rejects_wider_text(spark, scratch
     else:
         raise AssertionError("a value wider than its column was appended")
     assert spark.table("t_append").count() == 4
+
+
+def test_feed_gates(spark, scratch):
+    import datetime as dt
+
+    from caudal.plans.spending import feed_arrival, feed_file_version, spending_feed_load
+    from tests.conftest import DATA
+
+    t = dt.datetime
+    # made-up listing rows: the 2024 archive in two versions and an upper-case variant
+    listing = spark.createDataFrame(
+        [("/CONSULTA/f/2024.zip", "2024.zip", False, t(2024, 6, 27, 5)),
+         ("/CONSULTA/f/2024.zip", "2024.zip", False, t(2024, 6, 28, 5)),
+         ("/CONSULTA/g/2024.ZIP", "2024.ZIP", False, t(2024, 6, 29, 5))],
+        "path string, name string, is_dir boolean, modified_at timestamp_ntz",
+    )
+    assert feed_file_version(listing, 2024) == ("/CONSULTA/f/2024.zip", t(2024, 6, 28, 5))
+    assert feed_file_version(listing, 2024, dt.date(2024, 6, 27)) == ("/CONSULTA/f/2024.zip", t(2024, 6, 27, 5))
+    assert feed_file_version(listing, 2024, dt.date(2024, 6, 29)) is None
+    source = os.path.join(DATA, "sf0.001")
+    spending = spark.read.parquet(f"{source}/daily_spending.parquet")
+    assert feed_arrival(spending, 2024) is not None and feed_arrival(spending, 1999) is None
+    first = spending_feed_load(spark, source, folder=scratch, table="t_feed")
+    location = [r for r in spark.sql("DESCRIBE TABLE EXTENDED t_feed").collect() if r.col_name == "Location"]
+    again = spending_feed_load(spark, source, folder=scratch, table="t_feed")
+    assert location == [r for r in spark.sql("DESCRIBE TABLE EXTENDED t_feed").collect() if r.col_name == "Location"]
+    assert first.count() == again.count() == spending.where("ANO_EJE = 2024").count()
+    assert spark.read.parquet(f"{scratch}/processed").count() == 1
