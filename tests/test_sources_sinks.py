@@ -135,3 +135,19 @@ def test_feed_gates(spark, scratch):
     assert location == [r for r in spark.sql("DESCRIBE TABLE EXTENDED t_feed").collect() if r.col_name == "Location"]
     assert first.count() == again.count() == spending.where("ANO_EJE = 2024").count()
     assert spark.read.parquet(f"{scratch}/processed").count() == 1
+
+
+def test_tree_ingest_writes_latest_delivery_at_relative_paths(spark, scratch):
+    from caudal.plans.files import daily_tree_ingest
+    from tests.conftest import DATA
+
+    rows = daily_tree_ingest(spark, os.path.join(DATA, "sf0.01"), root="/landing/2023", folder=scratch).collect()
+    assert rows
+    for r in rows:
+        with open(os.path.join(scratch, "files", r.RELATIVE_PATH), "rb") as f:
+            assert f.read() == bytes(r.CONTENT)
+    written = {
+        os.path.relpath(os.path.join(d, n), os.path.join(scratch, "files"))
+        for d, _, names in os.walk(os.path.join(scratch, "files")) for n in names
+    }
+    assert written == {r.RELATIVE_PATH for r in rows}
