@@ -39,22 +39,29 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def scan_texts(
-    df: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]]
+def scan_rows(
+    df: DataFrame, text: str, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]
 ) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``, which ``compute`` derives from a
-    bounded run of texts at a time."""
+    run of rows with a bounded amount of text at a time."""
     fields = T.StructType.fromDDL(added).fields
     kept = without(df, [f.name for f in fields])
     names = [*kept.columns, *[f.name for f in fields]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(text))], names)
+            yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *fields]))
 
 
+def scan_texts(
+    df: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]]
+) -> DataFrame:
+    """``scan_rows`` for columns that depend on the texts alone."""
+    return scan_rows(df, text, added, lambda part: compute(part.column(text)))
+
+
 def one(df: DataFrame) -> Row:
     """The single row of a global aggregate."""
     return df.first()

@@ -159,10 +159,10 @@ def join_similar(
     found = scan_texts(
         light, "text", f"n_shingles long, set_key long, postings {_POSTINGS}", lambda c: _summaries(c, n, percent)
     ).drop("text")
-    classes = found.where("n_shingles > 0").groupBy("set_key").agg(
+    classes, _ = settled(found.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"),
         F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings"),
-    )
+    ))
     posts = (
         classes.select("set_key", F.posexplode("postings").alias("octave", "posting"))
         .select("set_key", "octave", "posting.spare", "posting.total", F.explode("posting.keys").alias("gram"))
@@ -182,9 +182,8 @@ def join_similar(
     hubs = meetings.groupBy("gram").agg(F.min("set_key").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     families = connected_components(meetings.join(hubs, "gram").select(F.col("set_key").alias("a"), F.col("hub").alias("b")))
 
-    light_classes = found.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"))
-    members = families.join(light_classes, F.col("node") == F.col("set_key"))
+    classes = classes.drop("postings")
+    members = families.join(classes, F.col("node") == F.col("set_key"))
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("grams"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members, n_members = settled(
         members.join(sizes.drop("n"), "component")
@@ -209,7 +208,7 @@ def join_similar(
     )
     joined = connected_components(linked.select(F.col("key").alias("a"), F.col("first").alias("b")))
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
-    groups = light_classes.join(joined, F.col("set_key") == F.col("node"), "left").join(links, F.col("set_key") == F.col("key"), "left")
+    groups = classes.join(joined, F.col("set_key") == F.col("node"), "left").join(links, F.col("set_key") == F.col("key"), "left")
     groups = groups.where("copies > 1 OR links > 0").select(
         "set_key", "least_id", F.coalesce("component", "set_key").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),

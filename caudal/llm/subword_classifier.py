@@ -100,7 +100,7 @@ def train(
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, id: str, text: str, rows: int
+    docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS, id: str = "doc_id", text: str = "text"
 ) -> tuple[pa.Array, np.ndarray]:
     """At most ``rows`` labelled documents, chosen by a hash of their id. Rows without a
     label of 0 or 1 are left out."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from caudal.llm.frames import scan_texts
 from caudal.llm.textscan import Texts, mix, slices
 
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 DISCOUNT = 1.5
 PAIR_DISCOUNT = 30
 #: Log-likelihood ratio from which a word speaks for a class by itself.
