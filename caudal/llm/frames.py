@@ -34,8 +34,8 @@ def settled(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def small(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast while its known row count is within bounds; beyond them
-    Spark shuffles both sides."""
+    """``df`` marked for broadcast while its known count of rows, or of their array elements,
+    is within bounds; beyond them Spark shuffles both sides."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 

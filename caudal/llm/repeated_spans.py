@@ -172,10 +172,10 @@ def cut_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: st
     triggers = triggers.select("text_key", F.col("t.grams").alias("gram"), F.col("t.places").alias("place"))
     repeated, n_repeated = settled(triggers.groupBy("gram").count().where("count > 1").select("gram"))
     marked = triggers.join(small(repeated, n_repeated), "gram").groupBy(F.col("text_key").alias("marked_key"))
-    marked, n_marked = settled(marked.agg(F.collect_set(F.struct("gram", "place")).alias("marks"), F.count(F.lit(1)).alias("n")))
+    marked, _ = settled(marked.agg(F.collect_set(F.struct("gram", "place")).alias("marks"), F.count(F.lit(1)).alias("n")))
     n_phrases = marked.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
 
-    from_texts = single.join(small(marked, n_marked), F.col("text_key") == F.col("marked_key"))
+    from_texts = single.join(small(marked, n_phrases), F.col("text_key") == F.col("marked_key"))
     member = "array<struct<text_key:long,place:long>>"
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +189,10 @@ def cut_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: st
         .groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group"))
         .applyInArrow(lambda group: _covered(group, length), "text_key long, first long, end long")
     )
-    spans, n_spans = settled(
+    spans, _ = settled(
         stretches.groupBy(F.col("text_key").alias("cut_key")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     )
+    n_spans = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0)).alias("n")).first()["n"]
     joined = (
         docs.withColumn("text_key", text_key)
         .join(small(copied.drop("least_id"), n_copied), F.col("text_key") == F.col("copied_key"), "left")
