@@ -70,11 +70,11 @@ def _triggers(column: pa.Array, length: int) -> list[pa.Array]:
     ]
 
 
-def _phrases(part: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _phrases(part: pa.RecordBatch, text: str, length: int) -> pa.RecordBatch:
     """The phrase around each repeated trigger of each text, equal ones of a slice together."""
     found: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
-    for text, key, marks in zip(*(part.column(c).to_pylist() for c in ("text", "text_key", "marks"))):
-        data = text.encode()
+    for value, key, marks in zip(*(part.column(c).to_pylist() for c in (text, "text_key", "marks"))):
+        data = value.encode()
         for mark in marks:
             place = mark["place"]
             left = min(place, length - GRAM)
@@ -154,17 +154,20 @@ def cut_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: st
     names of the added ones are replaced.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"]
-    docs = without(docs, [*added, "text_key", "copies", "spans"])
+    docs = without(docs, [*added, "text_key", "copies", "marks", "spans"])
     text_key = F.xxhash64(col(text))
-    long = docs.where(F.octet_length(col(text)) >= length).select(col(id).alias("id"), col(text).alias("text"), text_key.alias("text_key"))
     copied, n_copied = settled(
-        long.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least_id")).where("copies > 1")
-        .withColumnRenamed("text_key", "copied_key")
+        docs.where(F.octet_length(col(text)) >= length).groupBy(text_key.alias("copied_key"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(col(id)).alias("least_id")).where("copies > 1")
     )
-    single = (
-        long.join(small(copied, n_copied), F.col("text_key") == F.col("copied_key"), "left")
-        .where(F.col("copied_key").isNull() | F.col("id").eqNullSafe(F.col("least_id"))).select("text", "text_key")
+    # One text of several equal ones keeps their key. The others, which go as a whole, get keys
+    # of their own and so spread over the tasks.
+    first = F.col("copied_key").isNull() | col(id).eqNullSafe(F.col("least_id"))
+    keyed = docs.join(small(copied, n_copied), text_key == F.col("copied_key"), "left").select(
+        *[col(c) for c in docs.columns], "copies",
+        F.when(first, text_key).otherwise(F.xxhash64("copied_key", col(id))).alias("text_key"), first.alias("first"),
     )
+    single = keyed.where("first").where(F.octet_length(col(text)) >= length).select(col(text).alias("text"), "text_key")
     parsed, _ = settled(
         scan_texts(single, "text", "grams array<long>, places array<long>", lambda c: _triggers(c, length)).drop("text")
     )
@@ -173,33 +176,23 @@ def cut_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: st
     repeated, n_repeated = settled(triggers.groupBy("gram").count().where("count > 1").select("gram"))
     marked = triggers.join(small(repeated, n_repeated), "gram").groupBy(F.col("text_key").alias("marked_key"))
     marked, _ = settled(marked.agg(F.collect_set(F.struct("gram", "place")).alias("marks"), F.count(F.lit(1)).alias("n")))
-    n_phrases = marked.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
-
-    from_texts = single.join(small(marked, n_phrases), F.col("text_key") == F.col("marked_key"))
-    member = "array<struct<text_key:long,place:long>>"
+    groups = marked.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"] // GROUP_PHRASES + 1
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            yield _phrases(part, length)
+        for part in slices(batches, text):
+            yield _phrases(part, text, length)
 
-    groups = n_phrases // GROUP_PHRASES + 1
+    # Both joins take all columns of ``dealt``, so that Spark shuffles the texts once for both.
+    dealt = keyed.drop("first").repartition("text_key")
     stretches = (
-        from_texts.select("text", "text_key", "marks")
-        .mapInArrow(phrases, f"gram long, left int, phrase binary, members {member}")
+        dealt.join(marked.drop("n"), F.col("text_key") == F.col("marked_key"))
+        .mapInArrow(phrases, "gram long, left int, phrase binary, members array<struct<text_key:long,place:long>>")
         .groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group"))
         .applyInArrow(lambda group: _covered(group, length), "text_key long, first long, end long")
     )
-    spans, _ = settled(
-        stretches.groupBy(F.col("text_key").alias("cut_key")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
-    )
-    n_spans = spans.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0)).alias("n")).first()["n"]
-    joined = (
-        docs.withColumn("text_key", text_key)
-        .join(small(copied.drop("least_id"), n_copied), F.col("text_key") == F.col("copied_key"), "left")
-        .join(small(spans, n_spans), F.col("text_key") == F.col("cut_key"), "left")
-        .select(*[col(c) for c in docs.columns], "copies", "spans")
-    )
+    spans = stretches.groupBy(F.col("text_key").alias("cut_key")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    joined = dealt.join(spans, F.col("text_key") == F.col("cut_key"), "left")
     return scan_rows(
         joined, text, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary",
         lambda part: _cut(part, text, length),
-    ).drop("copies", "spans")
+    ).drop("copies", "text_key", "cut_key", "spans")
