@@ -7,6 +7,7 @@ depends on the session time zone.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,21 +23,20 @@ def transaction_date(modified: Column, version: Column) -> Column:
     return F.coalesce(modified, version)
 
 
-# Report patterns written in the database's and Python's notation, with the Spark
-# datetime pattern that renders the same text.
-PATTERNS = {
-    "dd/mm/yyyy": "dd/MM/yyyy",
-    "hh24:mi:ss": "HH:mm:ss",
-    "%b-%d": "MMM-dd",
-    "%Y%m%d": "yyyyMMdd",
-    "%d/%m/%Y-%H:%M:%S": "dd/MM/yyyy-HH:mm:ss",
-    "%d/%m/%Y %H:%M:%S": "dd/MM/yyyy HH:mm:ss",
-}
+_PLACES = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
 
 
 def format_datetime(ts: Column, pattern: str) -> Column:
-    """Render ``ts`` as text; ``pattern`` may be a Spark pattern or one of ``PATTERNS``."""
-    return F.date_format(ts, PATTERNS.get(pattern, pattern))
+    """Render ``ts`` as text by a pattern of yyyy, MMM, MM, dd, HH, mm and ss. The fields are
+    taken from the naive time's own text, so the session's time zone has no say."""
+    text = ts.cast("timestamp_ntz").cast("string")
+    parts = []
+    for part in re.split(r"(yyyy|MMM|MM|dd|HH|mm|ss)", pattern):
+        if part == "MMM":
+            parts.append(F.date_format(F.to_date(ts), part))
+        elif part:
+            parts.append(F.substring(text, *_PLACES[part]) if part in _PLACES else F.lit(part))
+    return F.concat(*parts)
 
 
 def as_date(value) -> Column:

@@ -1,7 +1,7 @@
 """Rows carrying the greatest value of an ordering column per key.
 
 "Latest version per key" is written as a partial aggregate of the maximum followed by an
-equi-join back to the rows, never as a window over the key: the aggregate combines map
+equi-join back to the rows, not as a window over the key, wherever a key can be hot: the aggregate combines map
 side, and the equality on the ordering column becomes a join key, so a key holding a
 large share of the rows is spread by its values; rows tied on one value are split by
 adaptive skew-join handling instead of landing whole in one task.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A spending record: one goal's classifier and funding source in one month of a unit.
@@ -65,7 +65,9 @@ def current_spending_records(spending: DataFrame) -> DataFrame:
     """Current spending rows: exact repeats collapsed, and for each record only the rows
     loaded last (greatest ``FECHA_CARGA``). Distinct rows tied on that load time all stay.
 
-    The rows are clustered by the record key after the join, so the final ``distinct``
-    needs no further shuffle.
+    A record has few rows, so a window over its key is safe here, and one shuffle by that key
+    serves both the window and the final ``distinct``.
     """
-    return rows_at_latest(spending, SPENDING_RECORD_KEY, "FECHA_CARGA").distinct()
+    last = F.max("FECHA_CARGA").over(Window.partitionBy(*SPENDING_RECORD_KEY))
+    latest = spending.withColumn("__latest", last).where(F.col("FECHA_CARGA") == F.col("__latest"))
+    return latest.drop("__latest").distinct()

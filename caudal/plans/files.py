@@ -262,13 +262,11 @@ def operator_files_parse(
     bad = spark.read.parquet(f"{folder}/errors").groupBy("PATH", "MODIFIED_AT", "MEMBER").agg(
         F.count("*").alias("REJECTED"), F.first("ERROR").alias("FIRST_ERROR")
     )
-    return ok.join(bad, ["PATH", "MODIFIED_AT", "MEMBER"], "full_outer").select(
-        "PATH",
-        "MODIFIED_AT",
-        "MEMBER",
-        F.coalesce("RECORDS", F.lit(0)).alias("RECORDS"),
-        F.coalesce("REJECTED", F.lit(0)).alias("REJECTED"),
-        "FIRST_ERROR",
+    both = ok.unionByName(bad, allowMissingColumns=True)
+    return both.groupBy("PATH", "MODIFIED_AT", "MEMBER").agg(  # MEMBER is NULL for plain files
+        F.coalesce(F.sum("RECORDS"), F.lit(0)).alias("RECORDS"),
+        F.coalesce(F.sum("REJECTED"), F.lit(0)).alias("REJECTED"),
+        F.max("FIRST_ERROR").alias("FIRST_ERROR"),
     )
 
 

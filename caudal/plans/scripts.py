@@ -16,7 +16,7 @@ LOG_SCHEMA = (
 
 def split_statements(script: str) -> list[str]:
     """Statements of ``script`` separated by ';' outside quotes, back-quoted names and
-    comments; empty statements are dropped."""
+    comments; empty statements are dropped. Optimizer hints (``/*+ ... */``) stay."""
     out, buf = [], []
     i, n = 0, len(script)
     quote = None
@@ -36,7 +36,7 @@ def split_statements(script: str) -> list[str]:
             j = script.find("\n", i)
             i = n if j < 0 else j
             continue
-        elif script.startswith("/*", i):
+        elif script.startswith("/*", i) and not script.startswith("/*+", i):
             j = script.find("*/", i + 2)
             i = n if j < 0 else j + 2
             buf.append(" ")
@@ -66,7 +66,7 @@ def run_script(spark: SparkSession, script: str, log_folder: str | None = None)
                 result.write.format("noop").mode("overwrite").save()
             status, error = "OK", None
         except Exception as e:  # the statement failed: log it and go on
-            status, error = "ERROR", f"{type(e).__name__}: {str(e).splitlines()[0][:2000]}"
+            status, error = "ERROR", f"{type(e).__name__}: {e}"
         log.append((no, statement, started, _dt.datetime.now(), status, error))
     df = spark.createDataFrame(log, LOG_SCHEMA)
     if log_folder:

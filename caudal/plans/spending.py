@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from caudal.operators.joins import broadcast_if_small
 from caudal.operators.latest import SPENDING_RECORD_KEY, current_spending_records
 from caudal.operators.profiling import profile_types
 from caudal.sinks.partitions import read_if_present, write_partitions
@@ -25,7 +24,7 @@ def _spending(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _units(spark: SparkSession, source_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, source_dir, "exec_units"))
+    return read_table(spark, source_dir, "exec_units")
 
 
 def _sum0(c: str, alias: str):

@@ -42,8 +42,8 @@ def status_from_latest(latest: DataFrame, as_of) -> DataFrame:
     report = latest.select(
         F.col("i_trans_anno").alias("trans_anno"),
         F.col("i_sec_ejec").alias("sec_ejec"),
-        format_datetime(F.col("max_generacion"), "dd/mm/yyyy").alias("fecha"),
-        format_datetime(F.col("max_proceso"), "hh24:mi:ss").alias("hora"),
+        format_datetime(F.col("max_generacion"), "dd/MM/yyyy").alias("fecha"),
+        format_datetime(F.col("max_proceso"), "HH:mm:ss").alias("hora"),
         sent_today_flag(F.col("max_generacion"), as_of).alias("envio_hoy"),
         null_text().alias("cantidad"),
     )
@@ -123,8 +123,8 @@ def transmission_status_as_logged(
         "AS_OF",
         F.col("i_trans_anno").alias("TRANS_ANNO"),
         F.col("i_sec_ejec").alias("SEC_EJEC"),
-        format_datetime(F.col("max_generacion"), "dd/mm/yyyy").alias("FECHA"),
-        format_datetime(F.col("max_proceso"), "hh24:mi:ss").alias("HORA"),
+        format_datetime(F.col("max_generacion"), "dd/MM/yyyy").alias("FECHA"),
+        format_datetime(F.col("max_proceso"), "HH:mm:ss").alias("HORA"),
         F.when(F.to_date("max_generacion") == F.col("AS_OF"), "SI").otherwise("NO").alias(
             "ENVIO_HOY"
         ),

@@ -35,7 +35,7 @@ def jdbc_write(
     writer = _limited(df, max_connections).write.mode(mode).option("batchsize", batch_size)
     if column_types:
         writer = writer.option(
-            "createTableColumnTypes", ", ".join(f'"{n}" {t}' for n, t in column_types.items())
+            "createTableColumnTypes", ", ".join(f"`{n}` {t}" for n, t in column_types.items())
         )
     writer.jdbc(url, table, properties=dict(properties or {}))
 

@@ -79,7 +79,8 @@ def window_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
         fresh = rows.distinct()
     fresh.write.mode("append").partitionBy("MES").parquet(store)
 
-    hour = F.date_trunc("hour", F.col("SAMPLE_TS"))
+    # Plain arithmetic keeps the naive time type and needs no time zone.
+    hour = F.expr("SAMPLE_TS - make_dt_interval(0, 0, minute(SAMPLE_TS), extract(SECOND FROM SAMPLE_TS))")
     touched = rows.select("HOST", "MES", hour.alias("WINDOW_START")).distinct()
     stored = spark.read.parquet(store).where(F.col("MES").isin(months))
     windows = (
