@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +137,9 @@ def load_archive_records(
     that a rerun loads nothing twice.
 
     Archives are identified by (path, modification time): a path delivered again is new.
+    Rows carry their run, and the ledger, written last, names the run that loaded each
+    archive. Rows of a run that failed before its ledger entry are never read
+    (``loaded_archive_records``), so the next run can load those archives again.
     """
     spark = drops.sparkSession
     candidates = drops.select("path", "modified_at", "content")
@@ -143,7 +147,8 @@ def load_archive_records(
     if done is not None:
         candidates = candidates.join(done, ["path", "modified_at"], "left_anti")
     members = expand_archives(candidates)
-    staged = f"{ledger_folder}_staging/{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
+    run = uuid.uuid4().hex
+    staged = f"{ledger_folder}_staging/{run}"
     members.write.parquet(staged)
     members = spark.read.parquet(staged)
     records = parse_delimited(
@@ -160,7 +165,7 @@ def load_archive_records(
         "RECORD_NO",
         *_spending_text_fields(),
     )
-    good.write.mode("append").parquet(raw_table_folder)
+    good.withColumn("RUN", F.lit(run)).write.mode("append").parquet(raw_table_folder)
     bad = members.where(F.col("ERROR").isNotNull()).select(
         "ARCHIVE_PATH", "ARCHIVE_MODIFIED", F.lit(None).cast("string").alias("MEMBER"), "ERROR"
     ).unionByName(
@@ -171,10 +176,17 @@ def load_archive_records(
             "ERROR",
         )
     )
-    bad.write.mode("append").parquet(quarantine_folder)
+    bad.withColumn("RUN", F.lit(run)).write.mode("append").parquet(quarantine_folder)
     members.select(
         F.col("ARCHIVE_PATH").alias("path"), F.col("ARCHIVE_MODIFIED").alias("modified_at")
-    ).distinct().write.mode("append").parquet(ledger_folder)
+    ).distinct().withColumn("RUN", F.lit(run)).write.mode("append").parquet(ledger_folder)
+
+
+def loaded_archive_records(spark: SparkSession, raw_table_folder: str, ledger_folder: str) -> DataFrame:
+    """Records of the raw text table whose archive the ledger lists as loaded by their run."""
+    ledger = spark.read.parquet(ledger_folder).toDF("ARCHIVE_PATH", "ARCHIVE_MODIFIED", "RUN")
+    rows = spark.read.parquet(raw_table_folder)
+    return rows.join(ledger, ledger.columns, "left_semi").drop("RUN")
 
 
 def archive_raw_load(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
@@ -184,7 +196,7 @@ def archive_raw_load(spark: SparkSession, source_dir: str, folder: str | None =
     drops = read_table(spark, source_dir, "file_drops")
     for _ in range(2):
         load_archive_records(drops, f"{folder}/raw", f"{folder}/quarantine", f"{folder}/ledger")
-    return spark.read.parquet(f"{folder}/raw")
+    return loaded_archive_records(spark, f"{folder}/raw", f"{folder}/ledger")
 
 
 def delivered_csv_files(drops: DataFrame) -> DataFrame:

@@ -176,7 +176,18 @@ def history_year_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unit_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unit names written in several ways that normalise to the same text, with counts.
+    """Unit names written in several ways that normalise to the same text, with counts."""
+    raw = _unit_name_counts(spark, source_dir)
+    variants = raw.groupBy("NORMALIZED").agg(F.count("*").alias("VARIANTS")).where(
+        F.col("VARIANTS") >= 2
+    )
+    return raw.join(variants, "NORMALIZED").select(
+        "RAW_VALUE", "NORMALIZED", "VARIANTS", "OCCURRENCES"
+    )
+
+
+def _unit_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unit name as written in either table, how often, and its normalised form.
 
     Cells are counted per raw value first, so normalisation (a vectorised Python step)
     runs once per distinct value, not once per cell.
@@ -189,13 +200,36 @@ def unit_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
         ).where(F.col("RAW_VALUE").isNotNull())
         cells = stacked if cells is None else cells.unionByName(stacked)
     raw = cells.groupBy("RAW_VALUE").agg(F.count("*").alias("OCCURRENCES"))
-    raw = raw.withColumn("NORMALIZED", normalized_name(F.col("RAW_VALUE")))
-    variants = raw.groupBy("NORMALIZED").agg(F.count("*").alias("VARIANTS")).where(
-        F.col("VARIANTS") >= 2
-    )
-    return raw.join(variants, "NORMALIZED").select(
-        "RAW_VALUE", "NORMALIZED", "VARIANTS", "OCCURRENCES"
+    return raw.withColumn("NORMALIZED", normalized_name(F.col("RAW_VALUE")))
+
+
+def unit_name_standardize(
+    spark: SparkSession, source_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write the project registry and the execution history with one spelling per unit: its
+    most frequent name in both tables, the first in code point order among equals. Returns
+    the execution history as written.
+
+    Only names that change are looked up. They are written first, so that Spark knows their
+    size and broadcasts them where they are small.
+    """
+    folder = folder or run_folder(spark, "unit_name_standardize")
+    names = _unit_name_counts(spark, source_dir)
+    spelling = names.groupBy("NORMALIZED").agg(
+        F.min(F.struct(-F.col("OCCURRENCES"), "RAW_VALUE"))["RAW_VALUE"].alias("SPELLING")
     )
+    changed = names.join(spelling, "NORMALIZED").where("RAW_VALUE <> SPELLING")
+    changed.select("RAW_VALUE", "SPELLING").write.parquet(f"{folder}/spellings")
+    for table in ("investment_projects", "execution_history"):
+        rows = read_table(spark, source_dir, table)
+        columns = rows.columns
+        for c in UNIT_COLUMNS:
+            to = spark.read.parquet(f"{folder}/spellings").toDF(f"{c}_FROM", f"{c}_TO")
+            rows = rows.join(to, F.col(c) == F.col(f"{c}_FROM"), "left")
+        rows.select(
+            *[F.coalesce(f"{c}_TO", c).alias(c) if c in UNIT_COLUMNS else c for c in columns]
+        ).write.parquet(f"{folder}/{table}")
+    return spark.read.parquet(f"{folder}/execution_history")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
@@ -264,3 +298,16 @@ norm AS (SELECT *, trim(regexp_replace(upper(strip_accents(RAW_VALUE)), '\\s+',
 var AS (SELECT NORMALIZED, count(*) AS VARIANTS FROM norm GROUP BY NORMALIZED HAVING count(*) >= 2)
 SELECT RAW_VALUE, NORMALIZED, VARIANTS, OCCURRENCES FROM norm JOIN var USING (NORMALIZED)
 """
+
+UNIT_NAME_STANDARDIZE_SQL = """
+WITH cells AS (
+  SELECT unnest([UNIDAD_OPMI, UNIDAD_UEI, UNIDAD_UF]) AS v FROM execution_history
+  UNION ALL SELECT unnest([UNIDAD_OPMI, UNIDAD_UEI, UNIDAD_UF]) FROM investment_projects),
+names AS (SELECT v, trim(regexp_replace(upper(strip_accents(v)), '\\s+', ' ', 'g')) AS unit, count(*) AS n
+          FROM cells WHERE v IS NOT NULL GROUP BY v),
+s AS (SELECT v, first_value(v) OVER (PARTITION BY unit ORDER BY n DESC, v) AS spelling FROM names)
+SELECT ID_INVERSION, COD_UNICO, SEC_EJEC, ANO_EJEC, FEC_VERSION, FEC_MODI,
+       a.spelling AS UNIDAD_OPMI, b.spelling AS UNIDAD_UEI, c.spelling AS UNIDAD_UF
+FROM execution_history h LEFT JOIN s a ON a.v = h.UNIDAD_OPMI LEFT JOIN s b ON b.v = h.UNIDAD_UEI
+LEFT JOIN s c ON c.v = h.UNIDAD_UF
+"""

@@ -126,6 +126,49 @@ def trim_strip_newlines(
     return spark.read.parquet(f"{folder}/gasto_limpio")
 
 
+# Codes that refer to another table: child table and column, parent table and column.
+REFERENCES = (
+    ("execution_history", "SEC_EJEC", "exec_units", "SEC_EJEC"),
+    ("execution_history", "ID_INVERSION", "investment_projects", "ID_PROYECTO"),
+    ("transmission_log", "i_sec_ejec", "exec_units", "SEC_EJEC"),
+    ("daily_spending", "SEC_EJEC", "exec_units", "SEC_EJEC"),
+    ("daily_spending", "COD_UNICO", "investment_projects", "COD_UNICO"),
+)
+
+
+def reference_check(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """For each reference between the budget tables, the rows whose code is null or unknown
+    to the parent table. All unknown codes are written to the folder ``unknown_codes`` with
+    their reference and row count.
+
+    Rows are counted per code before they meet the parent's codes, so a frequent code is one
+    row in the join.
+    """
+    folder = folder or run_folder(spark, "reference_check")
+    counted = []
+    for child, code, parent, key in REFERENCES:
+        known = read_table(spark, source_dir, parent).select(F.col(key).alias("CODE")).distinct()
+        codes = read_table(spark, source_dir, child).groupBy(F.col(code).alias("CODE")).agg(F.count("*").alias("N"))
+        counted.append(codes.join(known.withColumn("KNOWN", F.lit(True)), "CODE", "left").select(
+            F.lit(f"{child}.{code}").alias("CHILD"), F.lit(f"{parent}.{key}").alias("PARENT"), "CODE", "N",
+            (F.col("CODE").isNotNull() & F.col("KNOWN").isNull()).alias("UNKNOWN"),
+        ))
+    _union(counted).write.parquet(f"{folder}/codes")
+    codes = spark.read.parquet(f"{folder}/codes")
+    codes.where("UNKNOWN").select("CHILD", "PARENT", "CODE", F.col("N").alias("ROW_COUNT")).write.parquet(
+        f"{folder}/unknown_codes"
+    )
+    references = spark.createDataFrame(
+        [(f"{c}.{code}", f"{p}.{key}") for c, code, p, key in REFERENCES], "CHILD string, PARENT string"
+    )
+    return references.join(codes, ["CHILD", "PARENT"], "left").groupBy("CHILD", "PARENT").agg(
+        F.coalesce(F.sum("N"), F.lit(0)).alias("ROW_COUNT"),
+        F.coalesce(F.sum(F.when(F.col("CODE").isNull(), F.col("N"))), F.lit(0)).alias("NULL_ROWS"),
+        F.coalesce(F.sum(F.when(F.col("UNKNOWN"), F.col("N"))), F.lit(0)).alias("UNKNOWN_ROWS"),
+        F.count_if("UNKNOWN").alias("UNKNOWN_CODES"),
+    )
+
+
 # Declared column types of the project registry table.
 PROJECT_REGISTRY_TYPES = {
     "ID_PROYECTO": "BIGINT",
@@ -194,3 +237,21 @@ APPEND_WIDTH_CHECK_SQL = "\nUNION ALL\n".join(
 )
 
 PROJECT_REGISTRY_SQL = "SELECT * FROM investment_projects"
+
+REFERENCE_CHECK_SQL = """
+WITH r AS (
+  SELECT 'execution_history.SEC_EJEC' AS CHILD, 'exec_units.SEC_EJEC' AS PARENT, SEC_EJEC AS c,
+         SEC_EJEC IN (SELECT SEC_EJEC FROM exec_units WHERE SEC_EJEC IS NOT NULL) AS known FROM execution_history
+  UNION ALL SELECT 'execution_history.ID_INVERSION', 'investment_projects.ID_PROYECTO', ID_INVERSION,
+         ID_INVERSION IN (SELECT ID_PROYECTO FROM investment_projects WHERE ID_PROYECTO IS NOT NULL) FROM execution_history
+  UNION ALL SELECT 'transmission_log.i_sec_ejec', 'exec_units.SEC_EJEC', i_sec_ejec,
+         i_sec_ejec IN (SELECT SEC_EJEC FROM exec_units WHERE SEC_EJEC IS NOT NULL) FROM transmission_log
+  UNION ALL SELECT 'daily_spending.SEC_EJEC', 'exec_units.SEC_EJEC', SEC_EJEC,
+         SEC_EJEC IN (SELECT SEC_EJEC FROM exec_units WHERE SEC_EJEC IS NOT NULL) FROM daily_spending
+  UNION ALL SELECT 'daily_spending.COD_UNICO', 'investment_projects.COD_UNICO', COD_UNICO,
+         COD_UNICO IN (SELECT COD_UNICO FROM investment_projects WHERE COD_UNICO IS NOT NULL) FROM daily_spending)
+SELECT CHILD, PARENT, count(*) AS ROW_COUNT, count(*) FILTER (WHERE c IS NULL) AS NULL_ROWS,
+       count(*) FILTER (WHERE c IS NOT NULL AND NOT known) AS UNKNOWN_ROWS,
+       count(DISTINCT c) FILTER (WHERE c IS NOT NULL AND NOT known) AS UNKNOWN_CODES
+FROM r GROUP BY ALL
+"""

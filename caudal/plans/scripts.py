@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.storage import read_table, run_folder
 
@@ -51,15 +54,18 @@ def split_statements(script: str) -> list[str]:
     return [s.strip() for s in out if s.strip()]
 
 
-def run_script(spark: SparkSession, script: str, log_folder: str | None = None) -> DataFrame:
-    """Run each statement in order. A failing statement is logged with its time and error
+def run_script(
+    spark: SparkSession, script: str, log_folder: str | None = None, args: dict[str, Any] | None = None
+) -> DataFrame:
+    """Run each statement in order. ``args`` gives the values of named parameters
+    (``:name``) in the statements. A failing statement is logged with its time and error
     and the script goes on. Queries run to completion without collecting their rows (the
     ``noop`` sink). Returns the log, also appended to ``log_folder`` when given."""
     log = []
     for no, statement in enumerate(split_statements(script), 1):
         started = _dt.datetime.now()
         try:
-            result = spark.sql(statement)
+            result = spark.sql(statement, args=args)
             if result.columns and not statement.split(None, 1)[0].upper() in {
                 "SHOW", "DESCRIBE", "DESC", "EXPLAIN", "SET",
             }:
@@ -98,3 +104,47 @@ def sql_script_run(
     for name in ("daily_spending", "exec_units", "execution_history", "transmission_log"):
         read_table(spark, source_dir, name).createOrReplaceTempView(name)
     return run_script(spark, script, f"{folder}/log")
+
+
+def read_script(spark: SparkSession, path: str) -> str:
+    """Text of a UTF-8 script file in any folder that Spark can read."""
+    return spark.read.text(path, wholetext=True).first()["value"]
+
+
+VARIABLES_COLUMNS = (
+    "COD_UNICO BIGINT, UNIDADES BIGINT, MESES BIGINT, FUENTES BIGINT, CLASIFICADORES BIGINT, "
+    "PRIMER_MES INT, ULTIMA_CARGA TIMESTAMP_NTZ"
+)
+
+
+def sql_file_variables(
+    spark: SparkSession, source_dir: str, year: int = 2024, script_path: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Fill the table ``project_variables`` by a script file that takes the budget year as
+    ``:year``; without ``script_path`` the packaged ``project_variables.sql`` runs.
+
+    Every statement is logged with its time and full error. If one fails, the job fails
+    after the script's end, because the table may then hold an earlier run's rows.
+    """
+    folder = folder or run_folder(spark, "sql_file_variables")
+    if script_path:
+        script = read_script(spark, script_path)
+    else:
+        script = resources.files("caudal.plans").joinpath("project_variables.sql").read_text("utf-8")
+    read_table(spark, source_dir, "daily_spending").createOrReplaceTempView("daily_spending")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS project_variables ({VARIABLES_COLUMNS}) USING parquet LOCATION '{folder}/table'"
+    )
+    failed = run_script(spark, script, f"{folder}/log", {"year": year}).where(F.col("STATUS") == "ERROR").first()
+    if failed:
+        raise RuntimeError(f"statement {failed['STATEMENT_NO']} of the script failed: {failed['ERROR']}")
+    return spark.table("project_variables")
+
+
+# Reference SQL (DuckDB dialect) stating what ``sql_file_variables`` returns.
+PROJECT_VARIABLES_SQL = """
+SELECT COD_UNICO, count(DISTINCT SEC_EJEC) AS UNIDADES, count(DISTINCT MES_EJE) AS MESES,
+       count(DISTINCT FUENTE_FINANC) AS FUENTES, count(DISTINCT ID_CLASIFICADOR) AS CLASIFICADORES,
+       min(MES_EJE) AS PRIMER_MES, max(FECHA_CARGA) AS ULTIMA_CARGA
+FROM daily_spending WHERE ANO_EJE = 2024 AND COD_UNICO IS NOT NULL GROUP BY COD_UNICO
+"""

@@ -359,6 +359,29 @@ def spending_reload_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def spending_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each reload changed a record's accrued amount: one row per load after the
+    record's first, with the load before it and both amounts.
+
+    Repeated rows count once. A record has few rows, so rows are dealt by record once, and
+    that shuffle serves the distinct rows, the sums per load and the order of the loads.
+    """
+    key = list(SPENDING_RECORD_KEY)
+    loads = (
+        _spending(spark, source_dir).repartition(*key).distinct()
+        .groupBy(*key, "FECHA_CARGA").agg(F.sum("MONTO_DEVENGADO").alias("DEVENGADO"))
+    )
+    in_order = Window.partitionBy(*key).orderBy("FECHA_CARGA")
+    return loads.select(
+        *key,
+        "FECHA_CARGA",
+        F.lag("FECHA_CARGA").over(in_order).alias("CARGA_ANTERIOR"),
+        F.lag("DEVENGADO").over(in_order).alias("DEVENGADO_ANTERIOR"),
+        "DEVENGADO",
+        (F.row_number().over(in_order) - 1).cast("bigint").alias("REVISION"),
+    ).where("REVISION > 0")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 CURRENT_SPENDING_SQL = """
 WITH d AS (SELECT DISTINCT * FROM daily_spending),
@@ -458,3 +481,13 @@ c AS (SELECT ANO_EJE, MES_EJE, count(*) AS distinct_rows FROM (SELECT DISTINCT *
 SELECT b.ANO_EJE, b.MES_EJE, b.FILAS, a.REGISTROS, a.RECARGADOS, b.FILAS - c.distinct_rows AS REPETIDAS
 FROM b JOIN a USING (ANO_EJE, MES_EJE) JOIN c USING (ANO_EJE, MES_EJE)
 """
+
+SPENDING_REVISIONS_SQL = """
+WITH l AS (SELECT ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC, FECHA_CARGA,
+                  sum(MONTO_DEVENGADO) AS DEVENGADO FROM (SELECT DISTINCT * FROM daily_spending) GROUP BY ALL),
+o AS (SELECT *, lag(FECHA_CARGA) OVER w AS CARGA_ANTERIOR, lag(DEVENGADO) OVER w AS DEVENGADO_ANTERIOR,
+             row_number() OVER w - 1 AS REVISION FROM l
+      WINDOW w AS (PARTITION BY ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC ORDER BY FECHA_CARGA))
+SELECT ANO_EJE, MES_EJE, SEC_EJEC, SEC_FUNC, ID_CLASIFICADOR, FUENTE_FINANC, FECHA_CARGA, CARGA_ANTERIOR,
+       DEVENGADO_ANTERIOR, DEVENGADO, REVISION FROM o WHERE REVISION > 0
+"""
