@@ -87,7 +87,9 @@ class ClassModels:
 
 
 def _models(words: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> ClassModels:
-    """Count both classes; ``toxic`` tells each word's class."""
+    """Count all words of both classes; ``toxic`` tells each word's class. For the shared
+    distribution the larger class is scaled down to the smaller one's size, so that it does
+    not decide alone which words both have."""
     pair = mix(before) + words
     triple = mix(np.concatenate([[np.uint64(0)], pair[:-1]])) + words
     known, at = np.unique(words, return_inverse=True)
@@ -99,7 +101,8 @@ def _models(words: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> ClassMo
         own = own[np.unique(triple[own], return_index=True)[1]]
         pair_counts.append(np.bincount(pair_at[own], minlength=len(pairs)))
         word_counts.append(np.bincount(at[first], pair_counts[-1] > 0, size))
-    shared = np.minimum(*word_counts) + DISCOUNT
+    sums = [max(count.sum(), 1) for count in word_counts]
+    shared = np.minimum(*[count * (min(sums) / total) for count, total in zip(word_counts, sums)]) + DISCOUNT
     shared /= shared.sum()
     chance, backoff, pair_chance = [], [], []
     for pair_count, count in zip(pair_counts, word_counts):
@@ -113,23 +116,18 @@ def _models(words: np.ndarray, before: np.ndarray, toxic: np.ndarray) -> ClassMo
 
 
 def train(column: pa.Array, toxic: np.ndarray, folds: int = 4) -> ClassModels:
-    """Fit the models on labelled texts. Both classes count about as many words, because the
-    smaller corpus would otherwise make every rare word evidence for the larger one. The
-    curve is fitted on all texts, with evidence that each fold gets from the others. With one class only, every text gets that class's smoothed share."""
+    """Fit the models on all labelled texts, and the curve on the evidence that each fold gets
+    from the others. With one class only, every text gets that class's smoothed share."""
     toxic = np.asarray(toxic, bool)
     words, before, owner = _all_tokens(column)
-    length = np.bincount(owner, minlength=len(toxic))
-    counted = toxic | (np.cumsum(length * ~toxic) <= length[toxic].sum()) if toxic.any() else ~toxic
-    use = counted[owner]
-    models = _models(words[use], before[use], toxic[owner[use]])
+    models = _models(words, before, toxic[owner])
     prior = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
     if toxic.all() or not toxic.any():
         return ClassModels(**{**models.__dict__, "curve": (float(prior), 0.0, 0.0, 0.0)})
     x, fold = np.zeros((len(toxic), 4)), np.arange(len(toxic)) % folds
     for k in range(folds):
         own = fold[owner] == k
-        rest = use & ~own
-        part = _models(words[rest], before[rest], toxic[owner[rest]])
+        part = _models(words[~own], before[~own], toxic[owner[~own]])
         x[fold == k] = part.evidence(words[own], before[own], owner[own], len(toxic))[fold == k]
     curve = np.array([prior, 0.0, 0.0, 0.0])
     for _ in range(50):  # Newton steps with a light ridge

@@ -201,6 +201,23 @@ def test_classifiers_on_held_out_texts(module):
     assert np.all(one_class.score(texts[:3]) > 0.5)
 
 
+def test_toxicity_learns_from_every_ordinary_text():
+    """Made-up texts: ordinary ones on two subjects, a very long one first, and toxic ones on
+    the second subject."""
+    rng = random.Random(5)
+    first, second = (["".join(rng.choices(letters, k=5)) for _ in range(150)] for letters in ("abcdef", "ghijkl"))
+    ordinary = [" ".join(rng.choices(first, k=20_000))]
+    ordinary += [" ".join(rng.choices(first if i < 150 else second, k=60)) for i in range(300)]
+    marked = lambda: " ".join(rng.sample(rng.choices(second, k=60) + ["zorkish", "vextry"] * 2, 64))
+    toxic = [marked() for _ in range(60)]
+    model = toxicity.train(pa.array(ordinary + toxic), np.repeat([0, 1], [301, 60]))
+    plain = pa.array([" ".join(rng.choices(second, k=60)) for _ in range(100)])
+    known = np.isin(toxicity._tokens(plain)[0], model.words[model.word_chance[0, :-1] > model.word_chance[0, -1]])
+    assert known.mean() > 0.95
+    assert np.mean(model.score(plain) < 0.5) > 0.95
+    assert np.mean(model.score(pa.array([marked() for _ in range(100)])) > 0.5) > 0.95
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where("false")
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
