@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.frames import col, settled, small, without
+from caudal.llm.frames import col, one, settled, small, without
 
 
 def _lines(text: str) -> Column:
@@ -22,14 +22,14 @@ def drop_site_lines(
     pages: DataFrame,
     site: str = "source",
     text: str = "text",
-    max_ratio: float = 0.05,
+    max_ratio: float = 0.005,
     min_pages: int = 3,
 ) -> DataFrame:
     """Every row of ``pages`` with ``clean_text``, ``n_lines`` and ``n_dropped``.
 
     A line goes from all pages of a site when more than ``max_ratio`` of them hold it and at
-    least ``min_pages`` do; a line repeated within one page counts once. Lines without a
-    word stay. Pages without a site form a site of their own. A NULL text has one empty line
+    least ``min_pages`` do; a line repeated within one page counts once. The default ratio
+    also finds adverts and notices that rotate over a site's pages. Lines without a word stay. Pages without a site form a site of their own. A NULL text has one empty line
     and keeps its NULL. Columns with the names of the added ones are replaced.
     """
     pages = without(pages, ["clean_text", "n_lines", "n_dropped"])
@@ -41,16 +41,17 @@ def drop_site_lines(
         .where(F.col("n") >= min_pages)
     )
     totals = pages.groupBy(col(site).alias("of_site")).agg(F.count(F.lit(1)).alias("pages"))
-    repeated, sites = settled(
+    repeated, _ = settled(
         counts.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
         .where(F.col("n") > max_ratio * F.col("pages"))
         .groupBy("of_site").agg(F.collect_set("line").alias("repeated"))
     )
+    n_repeated = one(repeated.agg(F.coalesce(F.sum(F.size("repeated")), F.lit(0)).alias("n")))["n"]
     kept = F.filter(
         _lines(text),
         lambda line: F.coalesce(~F.array_contains("repeated", F.xxhash64(line)), F.lit(True)),
     )
-    joined = pages.join(small(repeated, sites), col(site).eqNullSafe(F.col("of_site")), "left")
+    joined = pages.join(small(repeated, n_repeated), col(site).eqNullSafe(F.col("of_site")), "left")
     return (
         joined.withColumn("kept_lines", kept)
         .select(
