@@ -144,7 +144,7 @@ def _link_blocks(group: pa.Table, percent: int) -> pa.Table:
 
 
 def join_similar(
-    docs: DataFrame, n: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text"
+    docs: DataFrame, n: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text", group: str | None = None
 ) -> DataFrame:
     """Every row of ``docs`` with ``n_shingles``, the size of its set of word ``n``-grams;
     ``component_id``, the smallest id it reaches over links, its own included; and
@@ -152,9 +152,11 @@ def join_similar(
 
     Two rows are linked when their sets' intersection has at least ``percent`` hundredths of
     their union's size. Rows with equal sets are always linked. NULL, empty and blank texts
-    have an empty set and no links. Columns with the names of the added ones are replaced.
+    have an empty set and no links. With ``group``, a column of that name tells linked rows'
+    groups apart, also where ids are NULL or repeat; it is NULL for rows without links.
+    Columns with the names of the added ones are replaced.
     """
-    docs = without(docs, ["n_shingles", "component_id", "n_links", "set_key"])
+    docs = without(docs, ["n_shingles", "component_id", "n_links", "set_key", *([group] if group else [])])
     light = docs.select(col(id).alias("id"), col(text).alias("text"))
     found = scan_texts(
         light, "text", f"n_shingles long, set_key long, postings {_POSTINGS}", lambda c: _summaries(c, n, percent)
@@ -214,11 +216,12 @@ def join_similar(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups, n_groups = settled(groups.join(least, "component").select(F.col("set_key").alias("group_key"), "component_id", "links"))
+    groups, n_groups = settled(groups.join(least, "component").select(F.col("set_key").alias("group_key"), "component", "component_id", "links"))
     keyed = scan_texts(docs, text, "n_shingles long, set_key long", lambda c: _summaries_only(c, n))
     return keyed.join(small(groups, n_groups), F.col("set_key") == F.col("group_key"), "left").select(
         *[col(c) for c in docs.columns], "n_shingles",
         F.coalesce("component_id", col(id)).alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links"),
+        *([F.col("component").alias(group)] if group else []),
     )
 
 

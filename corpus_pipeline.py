@@ -23,10 +23,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group linked by a similarity of 0.8 on five
-    words. Rows that repeat an id are one document and stay or go together."""
-    joined = ngram_join.join_similar(docs, n=5, percent=80)
-    return joined.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(docs.columns)
+    """One row of each group linked by a similarity of 0.8 on five words: one with the smallest
+    id, or any if the group has no ids. Texts without words have no group; of those, rows that
+    repeat both id and text are one document."""
+    joined = ngram_join.join_similar(docs, n=5, percent=80, group="similar")
+    alone = F.when(F.col("similar").isNull(), F.struct("doc_id", F.xxhash64("text"), F.octet_length("text")))
+    return (
+        joined.where(F.col("component_id").eqNullSafe(F.col("doc_id")))
+        .groupBy("similar", alone.alias("alone")).agg(F.min(F.struct(*docs.columns)).alias("kept"))
+        .select("kept.*")
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

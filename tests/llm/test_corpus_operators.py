@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caudal.llm import (
     components, decontamination, language_model, line_quality, mixing, ngram_join, repeated_spans,
     sharding, site_lines, subword_classifier, toxicity,
@@ -119,6 +120,15 @@ def test_similar_documents_equal_all_pairs(docs, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == _plain_join(_rows(), n, percent)
 
 
+def test_one_row_of_each_group_of_similar_documents_stays(spark):
+    """Made-up rows: a double load, copies without ids, an id that two texts share, blanks."""
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(30)) for k in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (4, ""), (4, ""), (5, None), (6, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = Counter(map(tuple, corpus_pipeline.keep_one_of_similar(spark, df, "").collect()))
+    assert kept == Counter([(1, a), (None, b), (3, c), (3, d), (4, ""), (5, None), (6, None)])
+
+
 def test_blocks_of_a_family_give_the_same_links(docs, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 300)
     got = ngram_join.join_similar(docs, 3, 90).collect()
