@@ -13,6 +13,7 @@ from caudal.llm.textscan import slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def col(name: str) -> Column:
@@ -39,6 +40,14 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, and marked for broadcast if its rows
+    take at most ``limit`` bytes as text; Spark shuffles a larger one."""
+    kept = df.checkpoint()
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(kept) if size <= limit else kept
+
+
 def scan_rows(
     df: DataFrame, text: str, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]
 ) -> DataFrame:

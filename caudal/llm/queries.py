@@ -1,4 +1,5 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``benchmark``."""
+"""The corpus operators applied to the tables ``documents``, ``labels``, ``benchmark``,
+``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 
 from caudal.llm import (
     decontamination,
+    filter_audit,
     language_model,
     line_quality,
+    main_text,
     mixing,
     ngram_join,
     repeated_spans,
     sharding,
     site_lines,
     subword_classifier,
+    table_clusters,
     toxicity,
 )
 
@@ -101,3 +105,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_quality(docs, _table(spark, source_dir, "labels"))
     passes = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", passes)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with the clusters' inertia."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return table_clusters.cluster_vectors(vectors).drop("embedding")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source in all 120 orders, and how many good
+    and toxic documents each step costs."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    failures = filter_audit.text_failures(docs.withColumn("part", F.coalesce("source", F.lit(""))), keep=["part"])
+    labels = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(failures.join(labels, "doc_id", "left"), list("ABCDE"), "part", ["good", "toxic"])
+
+
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages)
