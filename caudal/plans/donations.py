@@ -9,7 +9,7 @@ from caudal.functions.dates import spreadsheet_serial_to_date
 from caudal.sinks.tables import replace_table
 from caudal.sinks.workbooks import write_workbooks
 from caudal.sources.sheets import DONATION_FIELDS, grid_records, rejected_sheets
-from caudal.sources.workbooks import read_workbook_grids
+from caudal.sources.workbooks import read_cells, read_workbook_grids
 from caudal.storage import read_table, run_folder
 
 DONATION_TYPES = {
@@ -127,6 +127,57 @@ def donation_workbook_flag(
     )
 
 
+def _read_workbooks(spark: SparkSession, source_dir: str, folder: str, sheet: str | None = None) -> DataFrame:
+    """Filled cells of the downloaded workbooks, decoded once and kept in ``folder/cells``.
+    ``folder/unreadable`` lists the workbooks without cells to read, with the reason."""
+    books = read_table(spark, source_dir, "donation_workbooks")
+    read_cells(books, sheet=sheet).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    cells.where("ERROR IS NOT NULL").select("PATH", "ERROR").write.parquet(f"{folder}/unreadable")
+    return cells.where("ERROR IS NULL").drop("ERROR")
+
+
+def workbook_scan_foreign(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Every filled cell of every sheet of the downloaded workbooks, typed."""
+    return _read_workbooks(spark, source_dir, folder or run_folder(spark, "workbook_scan_foreign"))
+
+
+def donations_from_cells(cells: DataFrame) -> DataFrame:
+    """Typed donations from the cells of donation sheets. The first row names the columns, in
+    any order (the leftmost of a repeated name counts); each later row with a filled cell is
+    a record. Values that don't fit their column are NULL."""
+    header = cells.where("ROW_NO = 1 AND KIND = 'text'").groupBy("PATH", "SHEET_NAME", F.col("TEXT_VALUE").alias("NAME"))
+    header = header.agg(F.min("COLUMN_NO").alias("COLUMN_NO"))
+    named = cells.where("ROW_NO > 1").join(header, ["PATH", "SHEET_NAME", "COLUMN_NO"], "left")
+    text, number, date = F.col("TEXT_VALUE"), F.col("NUMBER_VALUE"), F.col("DATE_VALUE")
+    is_text = F.col("KIND") == "text"
+    digits = F.btrim(text, F.lit(" "))
+    written = F.when(digits.rlike("^[+-]?[0-9]+$"), digits.try_cast("bigint"))
+    whole = F.when(is_text, written).when(number == F.floor(number), number.try_cast("bigint"))
+    day = F.btrim(text, F.lit(" "))
+    values = {
+        "FECHA": F.when(is_text & day.rlike(r"^\d\d/\d\d/\d{4}$"), F.try_to_date(day, "dd/MM/yyyy")).otherwise(F.to_date(date)),
+        "ENTIDAD": whole,
+        "DONANTE": F.when(is_text, text),
+        "DESCRIPCION": F.when(is_text, text),
+        "CANTIDAD": whole,
+        "VALOR_SOLES": number,
+        "ENTREGADO": F.col("BOOLEAN_VALUE"),
+        "REGISTRADO": date,
+    }
+    return named.groupBy("PATH", "ROW_NO").agg(*[F.max(F.when(F.col("NAME") == name, v)).alias(name) for name, v in values.items()])
+
+
+def donation_sheet_by_name(
+    spark: SparkSession, source_dir: str, table: str = "donaciones_libros", folder: str | None = None, sheet: str = "Donaciones"
+) -> DataFrame:
+    """Replace the donation table with the records of the sheet named ``sheet`` of every
+    downloaded workbook; ``folder/unreadable`` lists workbooks that lack it or can't be read."""
+    folder = folder or run_folder(spark, "donation_sheet_by_name")
+    replace_table(donations_from_cells(_read_workbooks(spark, source_dir, folder, sheet)), table, f"{folder}/table")
+    return spark.table(table)
+
+
 # Reference SQL (DuckDB dialect) stating what ``sheet_records`` returns.
 SHEET_RECORDS_SQL = """
 WITH h AS (SELECT path, list_transform(cells, lambda x: upper(trim(x, ' '))) AS hdr FROM sheet_grids

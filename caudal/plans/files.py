@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.dates import as_date
+from caudal.operators.inference import infer_columns, write_typed_records
 from caudal.operators.latest import rows_at_latest
 from caudal.sinks.files import write_binary_files
 from caudal.sinks.partitions import read_if_present
-from caudal.sources.archives import expand_archives
+from caudal.sources.archives import expand_archives, is_archive
 from caudal.sources.delimited import field, parse_delimited, trimmed_number
 from caudal.sources.listings import files_as_last_seen, listing_changes, relative_to, under
 from caudal.storage import read_table, run_folder
@@ -115,11 +117,7 @@ def daily_tree_ingest(
 
 def archive_expand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members of every delivered archive; unreadable archives give an error row."""
-    return expand_archives(read_table(spark, source_dir, "file_drops"))
-
-
-def _spending_text_fields() -> list:
-    return [field(n).alias(n) for n in SPENDING_FILE_FIELDS]
+    return expand_archives(read_table(spark, source_dir, "file_drops")).drop("MEMBER_NO")
 
 
 def _spending_typed_fields() -> list:
@@ -130,56 +128,36 @@ def _spending_typed_fields() -> list:
 
 
 def load_archive_records(
-    drops: DataFrame, raw_table_folder: str, quarantine_folder: str, ledger_folder: str
+    drops: DataFrame, raw_table_folder: str, quarantine_folder: str, ledger_folder: str,
+    fields: Sequence[str] = tuple(SPENDING_FILE_FIELDS), member_suffix: str = "",
 ) -> None:
     """Append the CSV records of archives not yet processed to the raw text table, record
     unreadable archives in the quarantine, and add the processed archives to the ledger so
     that a rerun loads nothing twice.
 
-    Archives are identified by (path, modification time): a path delivered again is new.
-    Rows carry their run, and the ledger, written last, names the run that loaded each
-    archive. Rows of a run that failed before its ledger entry are never read
-    (``loaded_archive_records``), so the next run can load those archives again.
+    Archives are identified by (path, modification time): a path delivered again is new. Only
+    members whose name ends in ``member_suffix``, ignoring case, are loaded. Rows carry their
+    run, and the ledger, written last, names the run that loaded each archive. Rows of a run
+    that failed before its ledger entry are never read (``loaded_archive_records``), so the
+    next run can load those archives again. Every archive is opened and parsed once.
     """
     spark = drops.sparkSession
-    candidates = drops.select("path", "modified_at", "content")
+    candidates = drops.where(is_archive()).select("path", "modified_at", "content")
     done = read_if_present(spark, ledger_folder)
     if done is not None:
         candidates = candidates.join(done, ["path", "modified_at"], "left_anti")
-    members = expand_archives(candidates)
     run = uuid.uuid4().hex
     staged = f"{ledger_folder}_staging/{run}"
-    members.write.parquet(staged)
-    members = spark.read.parquet(staged)
-    records = parse_delimited(
-        members.where(F.col("ERROR").isNull()),
-        path_col="ARCHIVE_PATH",
-        modified_col="ARCHIVE_MODIFIED",
-        member_col="MEMBER",
-        content_col="CONTENT",
-    )
-    good = records.where(F.col("ERROR").isNull()).select(
-        F.col("PATH").alias("ARCHIVE_PATH"),
-        F.col("MODIFIED_AT").alias("ARCHIVE_MODIFIED"),
-        "MEMBER",
-        "RECORD_NO",
-        *_spending_text_fields(),
-    )
-    good.withColumn("RUN", F.lit(run)).write.mode("append").parquet(raw_table_folder)
-    bad = members.where(F.col("ERROR").isNotNull()).select(
-        "ARCHIVE_PATH", "ARCHIVE_MODIFIED", F.lit(None).cast("string").alias("MEMBER"), "ERROR"
-    ).unionByName(
-        records.where(F.col("ERROR").isNotNull()).select(
-            F.col("PATH").alias("ARCHIVE_PATH"),
-            F.col("MODIFIED_AT").alias("ARCHIVE_MODIFIED"),
-            "MEMBER",
-            "ERROR",
-        )
-    )
-    bad.withColumn("RUN", F.lit(run)).write.mode("append").parquet(quarantine_folder)
-    members.select(
-        F.col("ARCHIVE_PATH").alias("path"), F.col("ARCHIVE_MODIFIED").alias("modified_at")
-    ).distinct().withColumn("RUN", F.lit(run)).write.mode("append").parquet(ledger_folder)
+    wanted = F.col("MEMBER").isNull() | F.endswith(F.lower("MEMBER"), F.lit(member_suffix.lower()))
+    parse_delimited(
+        expand_archives(candidates).where(wanted), "ARCHIVE_PATH", "ARCHIVE_MODIFIED", error_col="ERROR"
+    ).write.parquet(staged)
+    archive = [F.col("PATH").alias("ARCHIVE_PATH"), F.col("MODIFIED_AT").alias("ARCHIVE_MODIFIED"), "MEMBER"]
+    records, of_run = spark.read.parquet(staged), F.lit(run).alias("RUN")
+    good = records.where("ERROR IS NULL").select(*archive, "RECORD_NO", *[field(n).alias(n) for n in fields], of_run)
+    good.write.mode("append").parquet(raw_table_folder)
+    records.where("ERROR IS NOT NULL").select(*archive, "ERROR", of_run).write.mode("append").parquet(quarantine_folder)
+    candidates.select("path", "modified_at").distinct().select("*", of_run).write.mode("append").parquet(ledger_folder)
 
 
 def loaded_archive_records(spark: SparkSession, raw_table_folder: str, ledger_folder: str) -> DataFrame:
@@ -216,6 +194,22 @@ def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_spending_records(records).drop("MEMBER")
 
 
+def csv_inferred_load(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Load every delivered CSV file with column types derived from all of its values. The
+    records go to ``folder/tables``, one Parquet folder for each list of columns and types;
+    unreadable files are listed in ``folder/rejected``. Returns each file's columns."""
+    folder = folder or run_folder(spark, "csv_inferred_load")
+    files = delivered_csv_files(read_table(spark, source_dir, "file_drops"))
+    parse_delimited(files, "path", "modified_at", None, "content", with_header=True).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    parsed.where("ERROR IS NOT NULL").select("PATH", "MODIFIED_AT", "ERROR").write.parquet(f"{folder}/rejected")
+    records = parsed.where("ERROR IS NULL").drop("ERROR", "MEMBER")
+    infer_columns(records).write.parquet(f"{folder}/columns")
+    columns = spark.read.parquet(f"{folder}/columns")
+    write_typed_records(records.where("RECORD_NO > 0"), columns, folder)
+    return columns
+
+
 def operator_files_parse(
     spark: SparkSession, source_dir: str, folder: str | None = None
 ) -> DataFrame:
