@@ -9,7 +9,8 @@ from caudal.plans.files import SPENDING_FILE_FIELDS, typed_spending_records
 from caudal.sinks.partitions import batch_folder, read_batches
 from caudal.sources.archives import expand_archives
 from caudal.sources.delimited import parse_delimited
-from caudal.streaming.runner import run_until_idle
+from caudal.storage import run_folder
+from caudal.streaming.runner import run_until_idle, table_stream
 
 RECORD_DDL = "PATH string, MODIFIED_AT timestamp_ntz, MEMBER string, RECORD_NO bigint, " + ", ".join(
     f"{n} {t}" for n, t in SPENDING_FILE_FIELDS.items()
@@ -68,8 +69,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     under the batch's own folder; unreadable files go to the quarantine with the reason."""
     batch = batch.select("path", "modified_at", "content").persist()
     try:
-        sources = _sources(batch)
-        records = parse_delimited(sources.where(F.col("ERROR").isNull()))
+        records = parse_delimited(_sources(batch), error_col="ERROR").persist()
         typed_spending_records(records).write.mode("overwrite").parquet(
             batch_folder(f"{folder}/records", batch_id)
         )
@@ -80,17 +80,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
             F.lit(None).cast("string").alias("MEMBER"),
             F.lit("not a CSV file or ZIP archive").alias("REASON"),
         )
-        bad = (
-            sources.where(F.col("ERROR").isNotNull())
-            .select("PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON"))
-            .unionByName(
-                records.where(F.col("ERROR").isNotNull()).select(
-                    "PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON")
-                )
-            )
-            .unionByName(skipped)
-        )
-        bad.write.mode("overwrite").parquet(batch_folder(f"{folder}/quarantine", batch_id))
+        bad = records.where("ERROR IS NOT NULL").select("PATH", "MODIFIED_AT", "MEMBER", F.col("ERROR").alias("REASON"))
+        bad.unionByName(skipped).write.mode("overwrite").parquet(batch_folder(f"{folder}/quarantine", batch_id))
+        records.unpersist()
     finally:
         batch.unpersist()
 
@@ -108,3 +100,11 @@ def ingested_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/quarantine", QUARANTINE_DDL)
+
+
+def incremental_file_ingest(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingest the table of deliveries as a stream. Given the folder of an earlier run, only
+    deliveries added to the table since are read."""
+    folder = folder or run_folder(spark, "incremental_file_ingest")
+    run_file_ingest(table_stream(spark, source_dir, "file_drops"), folder)
+    return ingested_records(spark, folder)

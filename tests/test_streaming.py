@@ -70,7 +70,9 @@ def test_window_stream_counts_late_rows_and_repeats_once(spark, scratch):
     out = f"{scratch}/out"
     _land(spark, scratch, BATCHES, SAMPLE_DDL)
     resource_stream.run_window_alerts(_stream(spark, scratch, SAMPLE_DDL), out)
-    resource_stream.window_batch(spark.createDataFrame(BATCHES[0], SAMPLE_DDL), 0, out)
+    # a failure after writing batch 0 but before its commit replays it
+    first = resource_stream.alert_window_stream(spark.createDataFrame(BATCHES[0], SAMPLE_DDL))
+    resource_stream.window_batch(first, 0, out)
     every = spark.createDataFrame([r for b in BATCHES for r in b], SAMPLE_DDL).distinct()
     expected = (
         every.withColumn("a", sample_breaches())
@@ -99,12 +101,13 @@ def test_status_stream_equals_batch_report(spark, scratch):
     ]
     _land(spark, scratch, batches, LOG_DDL)
     out = f"{scratch}/out"
-    status_stream.run_status_stream(_stream(spark, scratch, LOG_DDL), out, dt.date(2024, 6, 30))
+    status_stream.run_status_stream(_stream(spark, scratch, LOG_DDL), out)
     every = spark.createDataFrame([r for b in batches for r in b], LOG_DDL)
-    status_stream.status_batch(latest_transmissions(every), 7, out, dt.date(2024, 6, 30))
-    got = status_stream.status_table(spark, out).collect()
-    expected = transmission_status(every, dt.date(2024, 6, 30)).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
+    status_stream.status_batch(latest_transmissions(every), 7, out)
+    for as_of in (dt.date(2024, 6, 30), dt.date(2024, 7, 1)):
+        got = status_stream.status_table(spark, out, as_of).collect()
+        expected = transmission_status(every, as_of).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
 
 
 def test_file_ingest_parses_each_delivery_and_quarantines_bad_ones(spark, scratch):
