@@ -23,7 +23,7 @@ from caudal.llm.textscan import Texts, slices
 
 Q = 8
 EDIT_RATE = 0.1
-MIN_LETTERS = 24
+EXACT_LETTERS = 24
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
 
@@ -71,9 +71,10 @@ class PassageIndex:
         letters = _folded(texts.data[kept])
         size = np.diff(offsets)
         edits = np.minimum((size * edit_rate).astype(np.int64), np.maximum(size - Q, 0) // Q)
+        edits[size < EXACT_LETTERS] = 0
         grams = _grams(letters)
         item = np.searchsorted(offsets, np.arange(len(grams)), side="right") - 1
-        whole = np.flatnonzero((np.arange(len(grams)) + Q <= offsets[item + 1]) & (size[item] >= MIN_LETTERS))
+        whole = np.flatnonzero(np.arange(len(grams)) + Q <= offsets[item + 1])
         order = whole[np.argsort(grams[whole], kind="stable")]
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[_slot(grams[order])] = True
@@ -181,7 +182,8 @@ def find_passages(
     ``edit_rate`` edits a character: both ids, the place as UTF-8 bytes ``first_byte`` to
     ``end_byte`` (exclusive), ``edits`` and the ``passage`` as the document has it.
 
-    Passages with fewer than 24 letters and digits are no evidence and are not searched.
+    Passages with fewer than 24 letters and digits must match without edits. Those with fewer
+    than 8 are single words or numbers, which prove nothing, and match nothing.
     NULL and empty texts match nothing. Repeated rows are all reported. The benchmark is
     searched in blocks of 8 MB, whatever its size; each block is one broadcast and one scan
     of the documents.

@@ -30,9 +30,16 @@ _BOILERPLATE = re.compile(
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 
 
+def _word_count(text: str) -> int:
+    """Runs of characters other than space and tab to carriage return, as everywhere here."""
+    return len(text.encode().split())
+
+
 @dataclass(frozen=True)
 class LineRules:
-    """Limits of the rules; ``max_lost`` is the share of its words a document may lose."""
+    """Limits of the rules; ``max_lost`` is the share of its words a document may lose. Lines
+    of ``long_line`` words or more are paragraphs: they need no final punctuation, and a
+    boilerplate phrase inside them doesn't count."""
 
     max_symbols_per_word: float = 0.3
     max_separators_per_word: float = 0.2
@@ -45,7 +52,7 @@ class LineRules:
 
 def keep_line(line: str, rules: LineRules) -> bool:
     """Whether a line is running text. Lines without words are kept."""
-    n = len(line.split())
+    n = _word_count(line)
     if not n:
         return True
     if n < rules.long_line and (not line.rstrip().endswith(SENTENCE_ENDS) or _BOILERPLATE.search(line)):
@@ -92,7 +99,7 @@ def _measures(column: pa.Array, rules: LineRules) -> list[pa.Array]:
     for i, text in enumerate(column.to_pylist()):
         lines = [line for line in (text or "").split("\n") if keep_line(line, rules)]
         clean.append(None if text is None else "\n".join(lines))
-        kept_words[i] = sum(len(line.split()) for line in lines)
+        kept_words[i] = sum(map(_word_count, lines))
     failed = (n_words < rules.min_words) | (n_repeat_words > rules.max_repeated * n_words)
     kept = ~failed & (kept_words >= (1 - rules.max_lost) * n_words)
     counts = [pa.array(x, pa.int64()) for x in (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)]

@@ -24,26 +24,33 @@ def drop_site_lines(
     text: str = "text",
     max_ratio: float = 0.005,
     min_pages: int = 3,
+    short_line: int = 15,
+    short_ratio: float = 0.05,
 ) -> DataFrame:
     """Every row of ``pages`` with ``clean_text``, ``n_lines`` and ``n_dropped``.
 
     A line goes from all pages of a site when more than ``max_ratio`` of them hold it and at
     least ``min_pages`` do; a line repeated within one page counts once. The default ratio
-    also finds adverts and notices that rotate over a site's pages. Lines without a word stay. Pages without a site form a site of their own. A NULL text has one empty line
-    and keeps its NULL. Columns with the names of the added ones are replaced.
+    also finds adverts and notices that rotate over a site's pages. Lines of fewer than
+    ``short_line`` characters, such as greetings and figures, recur by chance: they go only
+    above ``short_ratio``. Lines without a word stay, also those that end
+    in a carriage return. Pages without a site form a site of their own. A NULL text has one
+    empty line and keeps its NULL. Columns with the names of the added ones are replaced.
     """
     pages = without(pages, ["clean_text", "n_lines", "n_dropped"])
-    worded = F.filter(_lines(text), lambda line: F.trim(line) != "")
-    held = F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))
+    words = lambda line: F.btrim(line, F.lit(" \t\n\v\f\r"))
+    worded = F.filter(_lines(text), lambda line: words(line) != "")
+    held = F.array_distinct(F.transform(worded, lambda line: F.struct(
+        F.xxhash64(line).alias("line"), (F.length(words(line)) < short_line).alias("short"))))
     counts = (
-        pages.select(col(site).alias("site"), F.explode(held).alias("line"))
-        .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+        pages.select(col(site).alias("site"), F.inline(held))
+        .groupBy("site", "line", "short").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_pages)
     )
     totals = pages.groupBy(col(site).alias("of_site")).agg(F.count(F.lit(1)).alias("pages"))
     repeated, _ = settled(
         counts.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
-        .where(F.col("n") > max_ratio * F.col("pages"))
+        .where(F.col("n") > F.when(F.col("short"), short_ratio).otherwise(max_ratio) * F.col("pages"))
         .groupBy("of_site").agg(F.collect_set("line").alias("repeated"))
     )
     n_repeated = one(repeated.agg(F.coalesce(F.sum(F.size("repeated")), F.lit(0)).alias("n")))["n"]

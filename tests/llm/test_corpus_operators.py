@@ -65,6 +65,14 @@ def test_site_lines_above_the_ratio_are_dropped(spark):
     assert got[20] == ("menu\nx", 2, 0) and got[21] == (None, 1, 0) and got[22] == ("\n", 2, 0)
 
 
+def test_short_lines_need_more_pages_and_blank_lines_stay(spark):
+    """Made-up pages with carriage returns: the greeting is on 4 % of them, the menu on all."""
+    pages = [(i, "a", f"own {i}\r\n\r\nMenu\r" + "\nHello!\r" * (i % 25 == 0)) for i in range(200)]
+    df = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    got = {r.doc_id: r.clean_text for r in site_lines.drop_site_lines(df).collect()}
+    assert got == {i: f"own {i}\r\n\r" + "\nHello!\r" * (i % 25 == 0) for i in range(200)}
+
+
 def test_rotating_site_lines_are_dropped(spark):
     """A made-up advert on 12 of 1,000 pages goes, a short line on four of them stays."""
     pages = [(i, "a", f"own {i}" + "\nbuy one and get two" * (i < 12) + "\nThanks." * (i % 250 == 0)) for i in range(1000)]
