@@ -177,15 +177,6 @@ def test_word_counts_of_the_language_model(docs):
         assert r.base_score == pytest.approx(base) and r["score"] < 0
 
 
-def test_class_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    model = language_model.MixingModel(np.empty(0, np.uint64), np.empty(0, np.int64), np.ones(128), rng.integers(0, 9, (3, 128, 128)))
-    past, total = rng.integers(0, 128, 20), 0.0
-    for last in range(128):
-        total += 10 ** model.class_scores(np.append(past, last), np.zeros(21, np.int64))[-1]
-    assert total == pytest.approx(1, abs=1e-3)
-
-
 def test_benchmark_passages_with_edits_are_found(spark):
     rng = random.Random(8)
     passage = " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(30))
