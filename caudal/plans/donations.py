@@ -51,9 +51,10 @@ def _integer(c: F.Column) -> F.Column:
     return F.coalesce(c.try_cast("bigint"), F.when(d == F.floor(d), d.cast("bigint")))
 
 
-def typed_donations(records: DataFrame) -> DataFrame:
+def typed_donations(records: DataFrame, *also: F.Column) -> DataFrame:
     """Donation records trimmed (empty as NULL) and typed: FECHA from dd/MM/yyyy text or a
-    spreadsheet day serial, ENTIDAD and CANTIDAD whole numbers, VALOR_SOLES a number."""
+    spreadsheet day serial, ENTIDAD and CANTIDAD whole numbers, VALOR_SOLES a number. The
+    columns ``also`` are added as they are."""
     fecha = _clean("FECHA")
     date = F.when(
         fecha.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(fecha, "dd/MM/yyyy")
@@ -67,6 +68,7 @@ def typed_donations(records: DataFrame) -> DataFrame:
         _clean("DESCRIPCION").alias("DESCRIPCION"),
         _integer(_clean("CANTIDAD")).alias("CANTIDAD"),
         _clean("VALOR_SOLES").try_cast("double").alias("VALOR_SOLES"),
+        *also,
     )
 
 
@@ -89,11 +91,16 @@ def donation_workbook_flag(
     workbook (sheet ``donaciones``) with the flag column.
 
     FLAG is 'REVISAR' when the row lacks a date, unit, quantity or value, or its value is
-    at least ``large_value`` soles; otherwise 'OK'. Returns the flagged rows as written,
-    read back from the new workbooks.
+    at least ``large_value`` soles; otherwise 'OK'. OBSERVADO holds what the sheet says where
+    it isn't a valid date or number, so that the reviewer sees it. Returns the flagged rows as
+    written, read back from the new workbooks.
     """
     folder = folder or run_folder(spark, "donation_workbook_flag")
-    typed = typed_donations(donation_records(read_table(spark, source_dir, "sheet_grids")))
+    checked = ("FECHA", "ENTIDAD", "CANTIDAD", "VALOR_SOLES")
+    records = donation_records(read_table(spark, source_dir, "sheet_grids"))
+    typed = typed_donations(records, F.struct(*[_clean(c).alias(c) for c in checked]).alias("TEXTO"))
+    unread = [F.when(F.col(c).isNull(), F.concat(F.lit(f"{c}: "), F.col(f"TEXTO.{c}"))) for c in checked]
+    typed = typed.withColumn("OBSERVADO", F.nullif(F.concat_ws("; ", *unread), F.lit(""))).drop("TEXTO")
     incomplete = (
         F.col("FECHA").isNull()
         | F.col("ENTIDAD").isNull()
@@ -106,14 +113,14 @@ def donation_workbook_flag(
     ).withColumn("FILE", F.regexp_replace(F.regexp_extract("PATH", r"([^/]+)$", 1), r"(?i)\.xlsx$", ""))
     out = f"{folder}/workbooks"
     write_workbooks(
-        flagged.select("FILE", *DONATION_FIELDS, "FLAG"),
+        flagged.select("FILE", *DONATION_FIELDS, "FLAG", "OBSERVADO"),
         out,
         key="FILE",
         file_name="{key}_revisado.xlsx",
         sheet_name="donaciones",
-        columns=[*DONATION_FIELDS, "FLAG"],
+        columns=[*DONATION_FIELDS, "FLAG", "OBSERVADO"],
     )
-    back = grid_records(read_workbook_grids(spark, out), [*DONATION_FIELDS, "FLAG"])
+    back = grid_records(read_workbook_grids(spark, out), [*DONATION_FIELDS, "FLAG", "OBSERVADO"])
     return back.select(
         F.regexp_extract("path", r"([^/]+)_revisado\.xlsx$", 1).alias("FILE"),
         F.col("row_index").alias("ROW_INDEX"),
@@ -124,6 +131,7 @@ def donation_workbook_flag(
         F.col("CANTIDAD").try_cast("bigint").alias("CANTIDAD"),
         F.col("VALOR_SOLES").try_cast("double").alias("VALOR_SOLES"),
         "FLAG",
+        "OBSERVADO",
     )
 
 

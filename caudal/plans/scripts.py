@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from importlib import resources
 from typing import Any
 
@@ -17,9 +18,31 @@ LOG_SCHEMA = (
 )
 
 
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`", re.S)
+_OPENS = re.compile(r"\bBEGIN\b|(?<!END )\bCASE\b", re.I)
+_CLOSES = re.compile(r"\bEND\b(?! (?:IF|WHILE|LOOP|REPEAT|FOR)\b)", re.I)
+
+
+def _whole_blocks(pieces: list[str]) -> list[str]:
+    """Pieces of a script with those of each ``BEGIN ... END`` block joined again, so that
+    Spark runs the block as one statement, with its variables and handlers."""
+    out, block = [], []
+    for piece in pieces:
+        if not block and not re.match(r"BEGIN\b", piece, re.I):
+            out.append(piece)
+            continue
+        block.append(piece)
+        text = " ".join(_QUOTED.sub("''", "; ".join(block)).split())
+        if len(_OPENS.findall(text)) <= len(_CLOSES.findall(text)):
+            out.append("; ".join(block))
+            block = []
+    return [*out, "; ".join(block)] if block else out
+
+
 def split_statements(script: str) -> list[str]:
-    """Statements of ``script`` separated by ';' outside quotes, back-quoted names and
-    comments; empty statements are dropped. Optimizer hints (``/*+ ... */``) stay."""
+    """Statements of ``script`` separated by ';' outside quotes, back-quoted names, comments
+    and ``BEGIN ... END`` blocks; empty statements are dropped. Optimizer hints
+    (``/*+ ... */``) stay."""
     out, buf = [], []
     i, n = 0, len(script)
     quote = None
@@ -51,7 +74,7 @@ def split_statements(script: str) -> list[str]:
             buf.append(ch)
         i += 1
     out.append("".join(buf))
-    return [s.strip() for s in out if s.strip()]
+    return _whole_blocks([s.strip() for s in out if s.strip()])
 
 
 def run_script(
