@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caudal.llm.frames import col, one, small, without
 
 BUCKET_BYTES = 8 << 20
+TASK_BUCKETS = 8
 
 
 def shard(
@@ -44,7 +45,8 @@ def shard(
         docs.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
         .select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     )
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds a few buckets at a time, so the partitions grow with the data.
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets // TASK_BUCKETS + 1)
     record = F.struct(*[col(c) for c in docs.columns])
     permuted = (
         docs.select(bucket.alias("bucket"), F.xxhash64(key, col(text)).alias("tie"), record.alias("record"))
