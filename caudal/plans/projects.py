@@ -11,7 +11,7 @@ from caudal.functions.dates import effective_year, transaction_date
 from caudal.functions.text import normalized_name
 from caudal.operators.latest import rows_at_latest
 from caudal.operators.sequences import next_in_order
-from caudal.sinks.partitions import merge_by_key
+from caudal.sinks.snapshots import merge_snapshot, read_snapshot
 from caudal.sinks.tables import reload_table
 from caudal.storage import read_table, run_folder
 
@@ -86,24 +86,6 @@ def project_history_refresh(
     return spark.table(table)
 
 
-HISTORY_BUCKETS = 64
-
-
-def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    return rows.withColumn("BUCKET", F.pmod(F.xxhash64("COD_UNICO"), F.lit(buckets)).cast("int"))
-
-
-def merge_history(batch: DataFrame, folder: str, staging: str, buckets: int = HISTORY_BUCKETS) -> None:
-    """Merge history rows into the history folder: every stored row of a project (COD_UNICO)
-    present in ``batch`` is replaced by the batch rows; other projects stay.
-
-    The folder is partitioned by a hash bucket of the project code, so a merge reads and
-    rewrites only the buckets of the projects in the batch. Merging the same batch again
-    changes nothing.
-    """
-    merge_by_key(_with_bucket(batch, buckets), folder, ["COD_UNICO"], ["BUCKET"], staging)
-
-
 def project_history_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -118,9 +100,9 @@ def project_history_upsert(
     old = history.where(modified.isNull() | (modified < F.lit(split)))
     new = history.where(modified >= F.lit(split))
     store = f"{folder}/historial"
-    merge_history(project_history(old, projects), store, f"{folder}/staging/initial")
-    merge_history(project_history(new, projects), store, f"{folder}/staging/batch")
-    return spark.read.parquet(store).select(*HISTORY_COLUMNS)
+    merge_snapshot(project_history(old, projects), store, "COD_UNICO")
+    merge_snapshot(project_history(new, projects), store, "COD_UNICO")
+    return read_snapshot(spark, store).select(*HISTORY_COLUMNS)
 
 
 def latest_project_state(spark: SparkSession, source_dir: str) -> DataFrame:
