@@ -47,6 +47,8 @@ def merge_snapshot(batch: DataFrame, folder: str, key: str, bucket_rows: int = B
     spark, version = batch.sparkSession, f"v{uuid.uuid4().hex}"
     number, manifest = _manifest(spark, folder)
     stored, buckets = (manifest.agg(F.sum("ROWS"), F.max("BUCKETS")).first() if manifest else None) or (0, 0)
+    batch.write.parquet(f"{folder}/staging/{version}")  # computed once, and the same for every step below
+    batch = spark.read.schema(batch.schema).parquet(f"{folder}/staging/{version}")
     added = batch.count()
     if not added:
         if manifest is None:  # an empty table still has its columns
