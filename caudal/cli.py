@@ -14,18 +14,25 @@ import inspect
 from pyspark.sql import SparkSession
 
 from caudal.plans import (
+    backlog,
     donations,
+    duplicates,
     exports,
     files,
+    project_spending,
     projects,
     quality,
+    registers,
     resources,
     scripts,
     spending,
     transmissions,
 )
 
-_MODULES = (donations, exports, files, projects, quality, resources, scripts, spending, transmissions)
+_MODULES = (
+    backlog, donations, duplicates, exports, files, project_spending, projects, quality, registers, resources, scripts,
+    spending, transmissions,
+)
 
 
 def available_jobs() -> dict:
