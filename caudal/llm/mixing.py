@@ -99,15 +99,20 @@ def mix_sources(
 
     Sources in code-point order, NULL last, take ``weights`` in turn, repeating. The targets
     sum to the words of the corpus. The same rows and ``seed`` give the same mix. NULL and
-    empty texts have size 0 and are rounded like one-word texts. An empty table gives no
-    rows. Only one row for each source reaches the driver. Columns with the names of the
+    empty texts have size 0 and are rounded like one-word texts. Rows that repeat id, source and
+    text are taken equally often. An empty table gives no rows. Only one row for each source reaches the driver. Columns with the names of the
     added ones are replaced, except ``source`` itself.
     """
     docs = without(docs, _ADDED)
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count(col(text), F.lit(WORD)), F.lit(0)).cast("long"))
+    words = F.coalesce(F.regexp_count(col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    tie = F.xxhash64(F.lit(seed), col(id).cast("string"), F.crc32(col(text)))
+    # Rounding needs sizes only. The texts wait for the copies and are shuffled once, to meet them.
+    units, _ = settled(
+        docs.select(col(source).alias("of_source"), tie.alias("tie"), words.alias("words"))
+        .groupBy("of_source", "tie").agg(F.max("words").alias("words"), F.sum("words").alias("size"))
+    )
     found = (
-        sized.groupBy(col(source).alias("of_source"))
-        .agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+        units.groupBy("of_source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("of_source").asc_nulls_last()).collect()
     )
     goals = targets([r.source_size for r in found], [weights[i % len(weights)] for i in range(len(found))], max_repeats)
@@ -117,13 +122,12 @@ def mix_sources(
             for i, (r, goal) in enumerate(zip(found, goals))
         ],
         T.StructType([
-            T.StructField("of_source", docs.schema[source].dataType), *T.StructType.fromDDL(
+            T.StructField("mixed_source", docs.schema[source].dataType), *T.StructType.fromDDL(
                 "source_size long, target double, source_no long, n long, rate double").fields,
         ]),
     )
     rows = (
-        sized.join(small(plan, len(found)), col(source).eqNullSafe(F.col("of_source")))
-        .withColumn("tie", F.xxhash64(F.lit(seed), col(id).cast("string"), F.crc32(col(text))))
+        units.join(small(plan, len(found)), F.col("of_source").eqNullSafe(F.col("mixed_source"))).drop("of_source")
         .withColumn("large", F.col("size") * 4 * F.sqrt("n") > F.col("source_size"))
         .withColumn("part", F.when(F.col("large"), -1).otherwise(F.pmod("tie", F.ceil(F.col("n") / GROUP_ROWS))))
         .withColumn("open_part", F.col("rate") % 1)
@@ -165,8 +169,12 @@ def mix_sources(
         small(ends, n_left),
         (F.col("source_no") == F.col("end_source")) & (F.col("part") == F.col("end_part")), "left",
     ).withColumn("open_part", F.when(_is_open(), F.coalesce("end", _drawn(seed))).otherwise(F.col("open_part")))
-    full = full.withColumn("whole", F.floor("rate"))
-    return full.withColumn("copies", (F.col("whole") + F.col("open_part")).cast("int")).select(
+    copies = full.select(
+        "mixed_source", F.col("tie").alias("mixed_tie"), F.col("words").alias("size"), "source_size", "target",
+        (F.floor("rate") + F.col("open_part")).cast("int").alias("copies"),
+    )
+    met = (tie == F.col("mixed_tie")) & col(source).eqNullSafe(F.col("mixed_source"))
+    return docs.join(copies, met).select(
         *[col(c) for c in docs.columns], "size", "source_size", "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"),
     )
