@@ -157,12 +157,15 @@ def join_similar(
     Columns with the names of the added ones are replaced.
     """
     docs = without(docs, ["n_shingles", "component_id", "n_links", "set_key", *([group] if group else [])])
-    light = docs.select(col(id).alias("id"), col(text).alias("text"))
+    # Rows without an id are told apart by their text.
+    unnamed = F.when(col(id).isNull(), F.xxhash64(col(text)))
+    light = docs.select(col(id).alias("id"), unnamed.alias("unnamed"), col(text).alias("text"))
     found = scan_texts(
         light, "text", f"n_shingles long, set_key long, postings {_POSTINGS}", lambda c: _summaries(c, n, percent)
     ).drop("text")
     classes, _ = settled(found.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"),
+        F.when(F.min("id").isNull(), F.min("unnamed")).alias("least_unnamed"),
         F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings"),
     ))
     posts = (
@@ -190,11 +193,12 @@ def join_similar(
     members, n_members = settled(
         members.join(sizes.drop("n"), "component")
         .withColumn("blocks", F.ceil(F.col("grams") / BLOCK_NGRAMS).cast("int"))
-        .select("component", F.col("set_key").alias("key"), "least_id", "copies", "blocks",
+        .select("component", F.col("set_key").alias("key"), "least_id", "least_unnamed", "copies", "blocks",
                 F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block"))
     )
     shipped = scan_texts(
-        light.join(small(members, n_members), F.col("id").eqNullSafe(F.col("least_id"))),
+        light.join(small(members, n_members), F.col("id").eqNullSafe(F.col("least_id"))
+                   & F.col("unnamed").eqNullSafe(F.col("least_unnamed"))),
         "text", "n_shingles long, found_key long, grams array<long>",
         lambda c: [pa.array([f(s) for s in ngram_sets(c, n)], kind) for f, kind in (
             (len, pa.int64()), (_key, pa.int64()), (lambda s: s.astype(np.int64), pa.list_(pa.int64())))],
