@@ -1,7 +1,11 @@
 """Project reviews, the transmission backlog and the live budget status on small and growing tables."""
 
 import datetime as dt
+import math
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.plans import backlog, duplicates, project_spending
@@ -43,6 +47,26 @@ def test_similar_names_meet_whatever_their_spelling(spark):
     assert rows_of(duplicates.similar_names(frame.where("COD_UNICO = 3"))) == []
 
 
+@pytest.mark.parametrize("least", [0.301, 0.501, 0.801])
+def test_names_in_blocks_lose_no_similar_pair(spark, monkeypatch, least):
+    """Made-up names over few words, so that many meet on each word and fill several blocks.
+    No pair lies on a limit, where rounding would decide."""
+    monkeypatch.setattr(duplicates, "BLOCK", 7)
+    draw = random.Random(3)
+    names = {code: " ".join(draw.choices("ABCDEFGHIJKLMNOPQRST", range(1, 21), k=draw.randint(1, 7))) for code in range(150)}
+    sets = {code: set(name.split()) for code, name in names.items()}
+    uses = Counter(word for words in sets.values() for word in words)
+
+    def weight(words):
+        return sum(math.log(len(sets) / uses[w]) for w in words)
+
+    wanted = {(a, b): weight(sets[a] & sets[b]) / weight(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    assert min(abs(s - least) for s in wanted.values()) > 1e-9
+    frame = spark.createDataFrame(list(names.items()), "COD_UNICO long, NOMBRE_INVERSION string")
+    found = rows_of(duplicates.similar_names(frame, least))
+    assert same_rows(found, [(*pair, s) for pair, s in wanted.items() if s >= least])
+
+
 def test_backlog_peaks_within_and_between_days(spark, scratch):
     def at(day, hour, minute=0):
         return dt.datetime(2024, 1, day, hour, minute)
