@@ -9,9 +9,10 @@ its first byte to its last. A word costs what its bytes cost, or less if trainin
 its spelling is averaged with its frequency, weighted by the share of known words in the text
 so far.
 
-Word counts grow with the corpus. Only the most frequent words travel to the tasks, up to a
-fixed number; the counts of all others are joined to the texts that use them. The context
-tables have a fixed size, whatever the corpus.
+Word counts grow with the corpus. Only the most frequent words travel to all tasks, up to a
+fixed number; the counts of all others are joined to the texts that use them before these are
+scored, so every word counts as it occurs in training. The context tables have a fixed size,
+whatever the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,14 +132,40 @@ def _tree(leaves: np.ndarray) -> np.ndarray:
     return odds
 
 
+def _counts_of(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each word, 0 if it is not in ``known``, which is in order."""
+    if not len(known):
+        return np.zeros(len(words), np.int64)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, counts[at], 0)
+
+
+def _with_rare_words(texts: DataFrame, rare: DataFrame, model: Broadcast) -> DataFrame:
+    """``texts`` with the words of ``rare`` that each text uses, and their counts. Equal texts
+    are told by their digest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([part.column("digest"), model.value.others(part.column("text"))], ["digest", "others"])
+
+    keyed = texts.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    used = (
+        keyed.select("digest", "text").mapInArrow(run, "digest binary, others array<long>")
+        .select(F.col("digest").alias("of"), F.explode("others").alias("token")).join(rare, "token")
+        .groupBy("of").agg(F.collect_set(F.struct("token", "n")).alias("e"))
+        .select("of", F.col("e.token").alias("rare"), F.col("e.n").alias("rare_counts"))
+    )
+    return keyed.join(used, F.col("digest") == F.col("of"), "left").select("id", "text", "rare", "rare_counts")
+
+
 @dataclass(frozen=True)
 class MixingModel:
     """What the training corpus gives to every task: frequent words in order of their hashes,
-    their counts, and the odds of each context table."""
+    their counts, the odds of each context table, and the number of all tokens."""
 
     head: np.ndarray
     head_counts: np.ndarray
     odds: list[np.ndarray]
+    total: int = 0
 
     def inputs(self, grams: np.ndarray) -> list[np.ndarray]:
         """Predictions of the eight bits of each gram's last byte, positive if they are right,
@@ -170,12 +198,13 @@ class MixingModel:
             beyond = start + step >= length[:n, None]
             place[beyond] = len(tokens.data)
             rows = at[place]
-            seen = [x[rows] for x in inputs]
+            seen = [x.take(rows, axis=0) for x in inputs]
             right = seen[0] * weights[0][:n]
+            missed = np.empty_like(right)
             for x, w in zip(seen[1:], weights[1:]):
-                right += x * w[:n]
+                right += np.multiply(x, w[:n], out=missed)
             np.exp(np.clip(right, -8, 8, out=right), out=right)
-            missed = 1 / (1 + right)
+            np.reciprocal(np.add(right, 1, out=missed), out=missed)
             right *= missed
             half = right[..., :4] * right[..., 4:]
             half = half[..., :2] * half[..., 2:]
@@ -184,28 +213,40 @@ class MixingModel:
                 w[:n, 0] += np.float32(RATE) * np.einsum("lbd,lbd->ld", missed, x)
         return out[: len(tokens.data)]
 
+    def others(self, column: pa.Array) -> pa.Array:
+        """The words of each text that are not among the frequent ones, each once."""
+        texts = Texts(column, fold_case=True)
+        begin, end, owner = texts.words()
+        words = texts.hashes(begin, end)
+        rare = _counts_of(words, self.head, self.head_counts) == 0
+        words, owner = words[rare], owner[rare]
+        order = np.lexsort((words, owner))
+        words, owner = words[order], owner[order]
+        first = np.ones(len(words), bool)
+        first[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+        bounds = np.searchsorted(owner[first], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words[first].astype(np.int64)))
+
     def score(self, part: pa.RecordBatch) -> list[pa.Array]:
         """Per text: tokens, log10 probability, the sum of log10(count + 1) and the number of
-        known tokens over frequent words, and the other tokens."""
+        known tokens. ``rare`` and ``rare_counts`` hold the known words beyond the frequent ones."""
         tokens = Tokens(part.column("text"))
         size, words, owner = tokens.size, tokens.words, tokens.owner
-        at = np.minimum(np.searchsorted(self.head, words), max(len(self.head) - 1, 0))
-        frequent = self.head[at] == words if len(self.head) else np.zeros(len(words), bool)
-        counts = np.where(frequent, self.head_counts[at] if len(self.head) else 0, 0)
+        rare, first = np.unique(part.column("rare").flatten().to_numpy().astype(np.uint64), return_index=True)
+        rare_counts = part.column("rare_counts").flatten().to_numpy()[first]
+        counts = _counts_of(words, self.head, self.head_counts) + _counts_of(words, rare, rare_counts)
+        known = counts > 0
         spelled = np.add.reduceat(self.spelling(tokens), tokens.starts) if size else np.zeros(0)
         place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        before = np.cumsum(frequent) - frequent
+        before = np.cumsum(known) - known
         trust = (before - before[np.arange(len(owner)) - place] + 9) / (place + 10)
-        share = np.log10(np.maximum(counts / max(self.head_counts.sum(), 1), 1e-300) * trust)
+        share = np.log10(np.maximum(counts / max(self.total, 1), 1e-300) * trust)
         both = np.logaddexp(share * np.log(10), (spelled + np.log10(1 - trust + 1e-3)) * np.log(10)) / np.log(10)
-        others = words[~frequent].astype(np.int64)
-        bounds = np.searchsorted(owner[~frequent], np.arange(size + 1))
         return [
             pa.array(np.bincount(owner, minlength=size), pa.int64()),
             pa.array(np.bincount(owner, both, size)),
             pa.array(np.bincount(owner, np.log10(counts + 1), size)),
-            pa.array(np.bincount(owner, frequent, size).astype(np.int64)),
-            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(others)),
+            pa.array(np.bincount(owner, known, size).astype(np.int64)),
         ]
 
 
@@ -239,33 +280,27 @@ def score_texts(docs: DataFrame, training: Column, id: str = "doc_id", text: str
         if kept > HEAD_WORDS:
             break
         least = 1 << row["power"]
-    head = words.where(F.col("n") >= least).select("token", "n").toArrow()
+    frequent = (F.col("n") >= least) | (F.col("token") == int(_END))
+    head = words.where(frequent).select("token", "n").toArrow()
     tokens = head["token"].to_numpy().astype(np.uint64)
     order = np.argsort(tokens)
     model = docs.sparkSession.sparkContext.broadcast(
-        MixingModel(tokens[order], head["n"].to_numpy()[order], odds)
+        MixingModel(tokens[order], head["n"].to_numpy()[order], odds, total["tokens"])
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
-            names = ["id", "n_tokens", "score", "logs", "n_known", "others"]
-            yield pa.RecordBatch.from_arrays([part.column("id"), *model.value.score(part)], names)
-
+            yield pa.RecordBatch.from_arrays([part.column("id"), *model.value.score(part)], ["id", "n_tokens", "score", "logs", "n_known"])
+
+    texts = light.select("id", "text")
+    if len(tokens) < total["words"]:
+        texts = _with_rare_words(texts, words.where(~frequent).select("token", "n"), model)
+    else:
+        none = F.lit(None).cast("array<long>")
+        texts = texts.select("id", "text", none.alias("rare"), none.alias("rare_counts"))
     kind = docs.schema[id].dataType.simpleString()
-    partly, _ = settled(
-        light.select("id", "text")
-        .mapInArrow(run, f"id {kind}, n_tokens long, score double, logs double, n_known long, others array<long>")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    rare = (
-        partly.select("row", F.explode("others").alias("token")).join(words.where(F.col("n") < least), "token")
-        .groupBy(F.col("row").alias("rare_row"))
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("rare_known"))
-    )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return partly.join(rare, F.col("row") == F.col("rare_row"), "left").select(
-        F.col("id").alias(id), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total["tokens"]).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(total["tokens"] + total["words"] + 1))).alias("base_score"),
+    return texts.mapInArrow(run, f"id {kind}, n_tokens long, score double, logs double, n_known long").select(
+        F.col("id").alias(id), "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total["tokens"] + total["words"] + 1))).alias("base_score"),
         "score",
     )

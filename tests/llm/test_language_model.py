@@ -81,6 +81,17 @@ def test_scores_equal_the_plain_version(spark, cut):
     assert [got[i] for i in range(len(TEXTS))] == pytest.approx(wanted, rel=2e-3, abs=2e-3)
 
 
+@pytest.mark.parametrize("most", [1, 4, 9])
+def test_words_beyond_the_frequent_ones_count_too(spark, monkeypatch, most):
+    monkeypatch.setattr(lm, "HEAD_WORDS", most)
+    texts = TEXTS + TEXTS[:2]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in lm.score_texts(df, F.col("doc_id") < 8).collect()}
+    assert [got[i]["score"] for i in range(len(texts))] == pytest.approx(list(plain_scores(texts[:8], texts)), rel=2e-3, abs=2e-3)
+    known = {token for text in texts[:8] for token in spelled(text)}
+    assert [got[i].n_known for i in range(len(texts))] == [sum(t in known for t in spelled(text)) for text in texts]
+
+
 def test_next_byte_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     model = lm.MixingModel(np.empty(0, np.uint64), np.empty(0, np.int64), [lm._tree(rng.integers(0, 9, (1 << lm.SLOT_BITS, 256))) for _ in range(3)])
